@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from reelhouse.functions import date_lit, is_blank, ratio, utc_date
 from reelhouse.operators.quality import (
     AD_EVENT_TYPES,
+    JSON_OPTIONS,
     USER_EVENT_TYPES,
     Rule,
 )
@@ -80,7 +81,7 @@ def repeated_ids(table_name: str, df: DataFrame, id_expr, ignore: Sequence[str])
     of its JSON form so the shuffle carries 32 characters instead of the row.
     """
     version_cols = [c for c in df.columns if c not in ignore]
-    version = F.md5(F.to_json(F.struct(*version_cols)))
+    version = F.md5(F.to_json(F.struct(*version_cols), JSON_OPTIONS))
     return (df.select(id_expr.alias("id_value"), version.alias("version"))
             .filter(F.col("id_value").isNotNull())
             .groupBy("id_value")

@@ -25,9 +25,18 @@ CONTENT_DAILY_KPIS_COLUMNS = [
     "ingestion_timestamp",
 ]
 
-_ZERO = F.lit(0)
-_NO_REVENUE = F.lit(None).cast("decimal(18,6)")
-_NO_SCORE = F.lit(None).cast("decimal(5,4)")
+
+
+def _zero() -> Column:
+    return F.lit(0)
+
+
+def _no_revenue() -> Column:
+    return F.lit(None).cast("decimal(18,6)")
+
+
+def _no_score() -> Column:
+    return F.lit(None).cast("decimal(5,4)")
 
 
 def _flag(cond: Column) -> Column:
@@ -45,24 +54,24 @@ def content_measures(playback: DataFrame, ads: DataFrame, social: DataFrame) ->
         F.col("event_date").alias("kpi_date"), "content_id",
         _flag(et == "play").alias("views"),
         F.when(et == "play", F.col("user_id")).alias("viewer"),
-        F.coalesce(F.col("watch_time_sec"), _ZERO).alias("watch"),
+        F.coalesce(F.col("watch_time_sec"), _zero()).alias("watch"),
         _flag(et == "complete").alias("completes"),
         _flag(et == "like").alias("likes"),
         _flag(et == "share").alias("shares"),
-        _ZERO.alias("imps"), _ZERO.alias("clicks"),
-        _NO_REVENUE.alias("revenue"), _NO_SCORE.alias("sentiment"))
+        _zero().alias("imps"), _zero().alias("clicks"),
+        _no_revenue().alias("revenue"), _no_score().alias("sentiment"))
     ad = ads.select(
         F.col("event_date").alias("kpi_date"), "content_id",
-        _ZERO.alias("views"), F.lit(None).cast("string").alias("viewer"), _ZERO.alias("watch"),
-        _ZERO.alias("completes"), _ZERO.alias("likes"), _ZERO.alias("shares"),
+        _zero().alias("views"), F.lit(None).cast("string").alias("viewer"), _zero().alias("watch"),
+        _zero().alias("completes"), _zero().alias("likes"), _zero().alias("shares"),
         _flag(et == "impression").alias("imps"), _flag(et == "click").alias("clicks"),
-        F.col("revenue_usd").alias("revenue"), _NO_SCORE.alias("sentiment"))
+        F.col("revenue_usd").alias("revenue"), _no_score().alias("sentiment"))
     so = social.select(
         F.col("event_date").alias("kpi_date"), "content_id",
-        _ZERO.alias("views"), F.lit(None).cast("string").alias("viewer"), _ZERO.alias("watch"),
-        _ZERO.alias("completes"), _ZERO.alias("likes"), _ZERO.alias("shares"),
-        _ZERO.alias("imps"), _ZERO.alias("clicks"),
-        _NO_REVENUE.alias("revenue"), F.col("sentiment_score").alias("sentiment"))
+        _zero().alias("views"), F.lit(None).cast("string").alias("viewer"), _zero().alias("watch"),
+        _zero().alias("completes"), _zero().alias("likes"), _zero().alias("shares"),
+        _zero().alias("imps"), _zero().alias("clicks"),
+        _no_revenue().alias("revenue"), F.col("sentiment_score").alias("sentiment"))
     rows = pb.unionByName(ad).unionByName(so)
     return rows.groupBy("kpi_date", "content_id").agg(
         F.sum("views").cast("bigint").alias("views"),
@@ -176,9 +185,9 @@ def subscription_daily_history(dim_subscription: DataFrame, start, end) -> DataF
         Window.unboundedPreceding, Window.currentRow)
     return joined.select(
         "kpi_date", "plan_name",
-        F.coalesce(F.sum("delta").over(running), _ZERO).cast("bigint").alias("active_subscriptions"),
-        F.coalesce(F.col("new"), _ZERO).cast("bigint").alias("new_subscriptions"),
-        F.coalesce(F.col("cancel"), _ZERO).cast("bigint").alias("cancellations"))
+        F.coalesce(F.sum("delta").over(running), _zero()).cast("bigint").alias("active_subscriptions"),
+        F.coalesce(F.col("new"), _zero()).cast("bigint").alias("new_subscriptions"),
+        F.coalesce(F.col("cancel"), _zero()).cast("bigint").alias("cancellations"))
 
 
 AD_GRAIN = ["campaign_id", "placement", "ad_format"]

@@ -24,6 +24,9 @@ AD_EVENT_TYPES = ("impression", "click")
 
 REASONS = "reasons"
 
+# JSON rendering of raw rows: timestamps keep their microseconds and offset.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class Rule(NamedTuple):
     """A quality rule: ``failed`` is true for rows that break it."""
@@ -86,7 +89,7 @@ def quarantine_records(rejected: DataFrame, source_table: str, id_col: str,
         F.lit(source_table).alias("source_table"),
         F.col(id_col).cast("string").alias("event_id"),
         F.col(REASONS).alias("reasons"),
-        F.to_json(F.struct(*raw_cols)).alias("payload"),
+        F.to_json(F.struct(*raw_cols), JSON_OPTIONS).alias("payload"),
         F.col("ingestion_timestamp"),
         (source_file if source_file is not None
          else (F.col("source_file") if "source_file" in raw_cols else F.lit(None).cast("string"))
