@@ -32,6 +32,11 @@ COMPOUND_EVENT_KEY = ("user_id", "session_id", "content_id", "event_type", "even
 
 ATTRIBUTES = ("platform", "device_type", "os", "app_version", "country", "region")
 
+# Copies delivered at the same time in the same file are ordered by their
+# content, non-NULL values first, so the surviving copy is deterministic.
+TIE_BREAK = ("session_id", "content_id", "user_id", "event_type", "event_ts", "watch_time_sec",
+             "query", "clicked_content_id", "error_code", *ATTRIBUTES, "props")
+
 
 def split_user_events(user_events_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)`` raw client events under the user-event rules."""
@@ -63,8 +68,9 @@ def standardize_events(valid_events: DataFrame) -> DataFrame:
 def dedup_events(std_events: DataFrame) -> DataFrame:
     """One row per event: same ``event_id``, or same compound key when the id is
     missing.  The latest delivery (then the greatest source file) survives."""
-    order = [F.col("ingestion_timestamp").desc_nulls_last(),
-             F.col("source_file").desc_nulls_last()]
+    order = ([F.col("ingestion_timestamp").desc_nulls_last(),
+              F.col("source_file").desc_nulls_last()]
+             + [F.col(c).asc_nulls_last() for c in TIE_BREAK])
     return dedup_with_fallback(std_events, "event_id", COMPOUND_EVENT_KEY, order)
 
 
