@@ -32,10 +32,12 @@ COMPOUND_EVENT_KEY = ("user_id", "session_id", "content_id", "event_type", "even
 
 ATTRIBUTES = ("platform", "device_type", "os", "app_version", "country", "region")
 
-# Copies delivered at the same time in the same file are ordered by their
-# content, non-NULL values first, so the surviving copy is deterministic.
+# Copies delivered at the same time in the same file are ordered by the columns
+# the event facts carry, non-NULL values first, so the surviving copy does not
+# depend on task order.  The raw payload (props) is left out: only the replay
+# job reads it, and other jobs should not have to.
 TIE_BREAK = ("session_id", "content_id", "user_id", "event_type", "event_ts", "watch_time_sec",
-             "query", "clicked_content_id", "error_code", *ATTRIBUTES, "props")
+             "query", "clicked_content_id", "error_code", *ATTRIBUTES)
 
 
 def split_user_events(user_events_raw: DataFrame) -> tuple[DataFrame, DataFrame]:

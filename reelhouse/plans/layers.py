@@ -42,6 +42,13 @@ class Layers:
         """The same layers over some replaced raw feeds."""
         return Layers(self.spark, {**self.raw, **frames}, self.run_ts, self.as_of)
 
+    def with_events(self, events: DataFrame) -> Layers:
+        """The same layers with the deduplicated client events taken from ``events``
+        (typically a stored copy), so every event fact reuses one deduplication."""
+        out = Layers(self.spark, self.raw, self.run_ts, self.as_of)
+        out.__dict__["events"] = events
+        return out
+
     # --- quality -----------------------------------------------------------------
     @cached_property
     def _user_split(self) -> tuple[DataFrame, DataFrame]:

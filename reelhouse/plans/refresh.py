@@ -157,12 +157,15 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
         count("raw", name, df)
     quarantine = layers.quarantine_events
     append_table(quarantine, table_path(lake, "quality", "quarantine_events"))
-    count("quarantine", "quarantine_events",
-          layers.rejected_events)
+    count("quarantine", "quarantine_events", quarantine)
     for name in DIMENSIONS:
         path = table_path(lake, "silver", name)
         overwrite_table(getattr(layers, name), path)
         count("silver", name, read_table(spark, path))
+    # Deduplicate the client events once; the four event facts read the stored copy.
+    events_path = table_path(lake, "silver", "events")
+    overwrite_table(layers.events, events_path, ["event_date"])
+    layers = layers.with_events(read_table(spark, events_path, layers.events.columns))
     for name, date_col in FACTS.items():
         path = table_path(lake, "silver", name)
         overwrite_table(getattr(layers, name), path, [date_col])
@@ -213,6 +216,7 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     the window.  Returns the emptied dates per fact.
     """
     window = events_for_dates(layers, start, end)
+    window = window.with_events(stage(spark, window.events))
     refresh_dimensions(spark, layers, lake)
     _merge_attribute_dims(spark, window, lake)
     emptied = {}
