@@ -115,8 +115,9 @@ FACT_SESSIONS_COLUMNS = ["session_id", "user_id", "session_date", "start_ts", "e
                          "total_watch_time_sec"]
 
 
-def fact_sessions(events: DataFrame) -> DataFrame:
-    """One row per client session.
+def sessions_with_attributes(events: DataFrame) -> DataFrame:
+    """One row per client session with its measures, its first event's client
+    attributes and the surrogate keys of those attributes.
 
     The session's user and client attributes come from its earliest event
     (ties: smallest event id, NULL last).  All measures are partial-aggregated
@@ -149,9 +150,15 @@ def fact_sessions(events: DataFrame) -> DataFrame:
         device_key(f + "device_type", f + "os", f + "app_version").alias("device_key"),
         "total_events",
         "total_watch_time_sec",
+        *[F.col(f + a).alias(a) for a in ATTRIBUTES],
     )
 
 
+def fact_sessions(events: DataFrame) -> DataFrame:
+    """One row per client session, its attributes referenced by surrogate keys."""
+    return sessions_with_attributes(events).select(*FACT_SESSIONS_COLUMNS)
+
+
 # --- sessions from inactivity gaps ----------------------------------------------
 
 def sessions_by_gap(events: DataFrame, gap_seconds: int = 1800,

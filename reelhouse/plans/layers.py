@@ -86,9 +86,13 @@ class Layers:
     def fact_qoe(self) -> DataFrame:
         return facts.fact_qoe(self.events)
 
+    @cached_property
+    def _sessions_wide(self) -> DataFrame:
+        return facts.sessions_with_attributes(self.events)
+
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        return facts.fact_sessions(self.events)
+        return self._sessions_wide.select(*facts.FACT_SESSIONS_COLUMNS)
 
     @cached_property
     def fact_ad_events(self) -> DataFrame:
@@ -132,8 +136,10 @@ class Layers:
 
     @cached_property
     def sessions_enriched(self) -> DataFrame:
-        return views.sessions_enriched(self.fact_sessions, self.dim_geo, self.dim_device,
-                                       self.dim_platform)
+        """Sessions with their client attributes.  Built from events, the
+        attributes the keys stand for are already at hand, so the dimension
+        joins of the stored view (``views.sessions_enriched``) are not needed."""
+        return self._sessions_wide.select(*views.SESSIONS_ENRICHED_COLUMNS)
 
     @cached_property
     def playback_enriched(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import as_date, date_lit, ts_lit, utc_date
-from reelhouse.operators import dimensions, marts
+from reelhouse.operators import dimensions, marts, views
 from reelhouse.operators.facts import (
     FACT_AD_EVENTS_COLUMNS,
     FACT_PAYMENTS_COLUMNS,
@@ -128,6 +128,11 @@ class StoredLayers(Layers):
     def dim_platform(self):
         return self._read("silver", "dim_platform")
 
+    @cached_property
+    def sessions_enriched(self):
+        return views.sessions_enriched(self.fact_sessions, self.dim_geo, self.dim_device,
+                                       self.dim_platform)
+
     def mart(self, name: str) -> DataFrame:
         return self._read("gold", name)
 
