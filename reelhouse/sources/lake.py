@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import date_lit
@@ -105,10 +105,13 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, date_col:
     that were emptied.
     """
     window = df.filter(F.col(date_col).between(date_lit(start), date_lit(end)))
-    window = stage(spark, window)
-    present = {r[0] for r in window.select(date_col).distinct().collect()}
-    (window.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The dates written are observed during the write itself (at most one
+    # value per day of the range), so the data is computed only once.
+    written = Observation()
+    (window.observe(written, F.collect_set(date_col).alias("dates"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
+    present = set(written.get["dates"])
     emptied = [d for d in _dates(start, end) if d not in present]
     if emptied:
         empty = window.limit(0).drop(date_col)
