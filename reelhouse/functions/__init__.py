@@ -11,6 +11,7 @@ from reelhouse.functions.columns import (
     local_date,
     parse_whole_seconds,
     ratio,
+    standardize,
     surrogate_key,
     ts_lit,
     utc_date,
@@ -27,6 +28,7 @@ __all__ = [
     "local_date",
     "parse_whole_seconds",
     "ratio",
+    "standardize",
     "surrogate_key",
     "ts_lit",
     "utc_date",

@@ -98,3 +98,17 @@ def ts_lit(value: dt.datetime | str) -> Column:
         value = value.replace(tzinfo=dt.timezone.utc)
     micros = int(round(value.timestamp() * 1_000_000))
     return F.timestamp_micros(F.lit(micros))
+
+
+# Standardization rules by name, for ``standardize``.
+RULES = {"text": clean_text, "id": clean_id, "lower": clean_lower, "upper": clean_upper}
+
+
+def standardize(df, rules: dict[str, str]):
+    """Apply named cleaning rules to columns, keeping the column order.
+
+    ``rules`` maps a column to ``"text"`` (trim, blank as NULL), ``"id"``,
+    ``"lower"`` or ``"upper"``; other columns pass through unchanged.
+    """
+    return df.select(*[RULES[rules[c]](c).alias(c) if c in rules else F.col(c)
+                       for c in df.columns])

@@ -250,3 +250,24 @@ def content_kpis_by_slice(kpi_content: DataFrame, dim_content: DataFrame, start=
             .select("content_id", "views", "completion_events",
                     ratio("completion_events", "views").alias("completion_rate"),
                     "engagement_score"))
+
+
+def slice_kpis(df: DataFrame, date_col: str = "kpi_date", start=None, end=None,
+               as_of=None, days: int | None = None, **slicers: Sequence) -> DataFrame:
+    """Dashboard slicer: keep rows in a date range (or the trailing ``days`` up
+    to ``as_of``) whose slicer columns take one of the chosen values.
+
+    ``slicers`` maps a column (genre, content_type, country, platform,
+    device_type, campaign_id, placement, ad_format, ...) to its chosen values;
+    an empty choice means no filter.  Filters on bare columns reach the scan
+    of a stored, date-partitioned mart as partition and pushed filters.
+    """
+    rows = df
+    if as_of is not None and days is not None:
+        rows = rows.filter(trailing(date_col, as_of, days))
+    elif start is not None and end is not None:
+        rows = rows.filter(in_range(date_col, start, end))
+    for col, values in slicers.items():
+        if values:
+            rows = rows.filter(F.col(col).isin(*values))
+    return rows

@@ -171,3 +171,36 @@ def merge_dim_user(current: DataFrame, profile_changes_raw: DataFrame) -> DataFr
 def clean_ids(df: DataFrame, *cols: str) -> DataFrame:
     """Trim the given id columns, blank as NULL."""
     return df.select(*[clean_id(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+# --- calendar ----------------------------------------------------------------------
+
+def dim_date(dates_source: DataFrame, date_col: str, fiscal_start_month: int = 1,
+             holidays: Sequence[str] = ()) -> DataFrame:
+    """Calendar from the first to the last date of ``dates_source[date_col]``.
+
+    One row per date with calendar and fiscal attributes; the fiscal year is
+    named after the calendar year in which it ends.  ``holidays`` are ISO
+    dates supplied by the caller.  Only the two bounds pass through a global
+    aggregation; the dates themselves are generated with ``sequence``.
+    """
+    bounds = dates_source.agg(F.min(date_col).alias("first"), F.max(date_col).alias("last"))
+    days = bounds.select(F.explode(F.sequence("first", "last")).alias("kpi_date"))
+    shifted = F.add_months(F.col("kpi_date"), 13 - fiscal_start_month if fiscal_start_month > 1 else 0)
+    holiday_dates = [F.lit(h).cast("date") for h in holidays]
+    is_holiday = F.col("kpi_date").isin(*holiday_dates) if holiday_dates else F.lit(False)
+    return days.select(
+        "kpi_date",
+        F.year("kpi_date").alias("year"),
+        F.quarter("kpi_date").alias("quarter"),
+        F.month("kpi_date").alias("month"),
+        F.dayofmonth("kpi_date").alias("day_of_month"),
+        F.date_format("kpi_date", "EEEE").alias("day_name"),
+        ((F.dayofweek("kpi_date") + 5) % 7 + 1).alias("iso_day_of_week"),
+        F.weekofyear("kpi_date").alias("iso_week"),
+        F.dayofweek("kpi_date").isin(1, 7).alias("is_weekend"),
+        F.year(shifted).alias("fiscal_year"),
+        F.quarter(shifted).alias("fiscal_quarter"),
+        F.month(shifted).alias("fiscal_month"),
+        is_holiday.alias("is_holiday"),
+    )

@@ -133,3 +133,28 @@ def reasons_breakdown(rejected: DataFrame) -> DataFrame:
             .select("reason", "rejected_rows",
                     F.try_divide(F.col("rejected_rows").cast("double"),
                                  F.col("total").cast("double")).alias("share_of_rejected")))
+
+
+def enforce_schema(df: DataFrame, schema) -> DataFrame:
+    """Project ``df`` onto a declared ``StructType``.
+
+    Each declared column is cast with ``try_cast``; a column missing from the
+    input becomes NULL.  ``cast_failures`` lists the columns whose value was
+    present but did not cast, so a type rule can route the row to quarantine.
+    """
+    present = set(df.columns)
+    cols, failures = [], []
+    for field in schema.fields:
+        if field.name in present:
+            src = F.col(field.name)
+            cast = src.try_cast(field.dataType)
+            failures.append(F.when(src.isNotNull() & cast.isNull(), F.lit(field.name)))
+        else:
+            cast = F.lit(None).cast(field.dataType)
+        cols.append(cast.alias(field.name))
+    return df.select(*cols, F.array_compact(F.array(*failures)).alias("cast_failures"))
+
+
+def type_rule(name: str = "bad_type") -> Rule:
+    """Fails rows that ``enforce_schema`` could not cast."""
+    return Rule(name, F.size("cast_failures") > 0)

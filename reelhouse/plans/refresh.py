@@ -415,6 +415,28 @@ def replay_props(layers: Layers) -> DataFrame:
                     F.col("p.cdn_node").alias("cdn_node")))
 
 
+def _date_runs(dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Consecutive runs of sorted dates as (first, last) pairs."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for d in dates:
+        if runs and d == runs[-1][1] + dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
+def replay_drift(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS,
+                 known_keys=OLD_PROPS_KEYS) -> list[dt.date]:
+    """After the player adds a payload field, rebuild silver and gold for the
+    affected dates from the stored raw payloads.  Returns the affected dates
+    (at most one per calendar day, so they are gathered on the driver)."""
+    dates = sorted(r[0] for r in drifted_dates(layers.valid_events, known_keys).collect())
+    for start, end in _date_runs(dates):
+        backfill(spark, layers, lake, start, end, run_ts=run_ts)
+    return dates
+
+
 def merge_dimension_user(spark: SparkSession, lake: str, profile_changes_raw: DataFrame
                          ) -> DataFrame:
     """Merge newly landed profile rows into the stored viewer dimension in place.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions import as_date
-from reelhouse.operators import facts, marts, views
+from reelhouse.operators import dimensions, facts, marts, views
 from reelhouse.operators.quality import quarantine_records
 from reelhouse.plans.common import publish
 from reelhouse.plans.layers import RUN_TS, Layers
@@ -121,6 +121,13 @@ def sessions_by_inactivity_gap(spark: SparkSession, root: str, gap_minutes: int
     return facts.sessions_by_gap(Layers.open(spark, root).events, gap_minutes * 60)
 
 
+def dim_date(spark: SparkSession, root: str, fiscal_start_month: int = 1,
+             holidays: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar spanning the event dates of the client events, with fiscal
+    periods and caller-supplied holidays, for joining on ``kpi_date``."""
+    return dimensions.dim_date(Layers.open(spark, root).events, "event_date", fiscal_start_month, holidays)
+
+
 # --- marts (partitioned by kpi_date) -------------------------------------------------
 
 def _mart(spark: SparkSession, layers: Layers, name: str, lake: str | None) -> DataFrame:
