@@ -100,18 +100,15 @@ def power_users(sessions: DataFrame, as_of="2025-11-30", days: int = 30, p: floa
                 accuracy: int = 10000) -> DataFrame:
     """Users whose watch time reaches the approximate ``p`` percentile; ties kept.
 
-    The cutoff is one row from a mergeable quantile sketch over all users; it
-    is joined back to the users on a constant key, a broadcast of exactly one
-    row, so nothing is collected to the driver.  ``accuracy`` bounds the rank
-    error of the cutoff to about ``1 / accuracy`` of the users.
+    The cutoff comes from a mergeable quantile sketch over all users (partial
+    sketches per task, merged once) and enters the filter as a scalar
+    subquery: one value, no join and nothing collected by the caller.
+    ``accuracy`` bounds the rank error of the cutoff to about ``1 / accuracy``
+    of the users.
     """
     watch = user_watch_time(sessions, as_of, days)
-    cutoff = watch.agg(F.percentile_approx("wt", p, accuracy).alias("cutoff"),
-                       F.lit(1).alias("one"))
-    return (watch.withColumn("one", F.lit(1))
-            .join(F.broadcast(cutoff), "one")
-            .filter(F.col("wt") >= F.col("cutoff"))
-            .select("user_id", "wt")
+    cutoff = watch.agg(F.percentile_approx("wt", p, accuracy)).scalar()
+    return (watch.filter(F.col("wt") >= cutoff)
             .orderBy(F.col("wt").desc(), F.col("user_id").asc_nulls_first()))
 
 
