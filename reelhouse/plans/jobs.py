@@ -67,10 +67,19 @@ def reconcile_backfill(spark: SparkSession, root: str, start="2025-11-01", end="
     return refresh.reconcile(Layers.open(spark, root), start, end)
 
 
-def replay_schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Playback facts of the dates whose player payload gained a field, re-parsed
-    with the new payload schema."""
-    return refresh.replay_props(Layers.open(spark, root))
+def replay_schema_drift(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """After the player adds a payload field: rebuild silver and gold for the
+    affected dates of a lake from the raw payloads, and return the playback
+    facts of those dates re-parsed with the new payload schema.
+
+    Without ``lake``, a fresh lake is built from the raw feeds first.
+    """
+    layers = Layers.open(spark, root)
+    if lake is None:
+        lake = new_lake(spark, "replay")
+        refresh.build_lake(spark, layers, lake)
+    refresh.replay_drift(spark, layers, lake)
+    return refresh.replay_props(layers)
 
 
 def land_batch_feeds(spark: SparkSession, root: str, bronze: str | None = None,

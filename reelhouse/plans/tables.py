@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions import as_date
 from reelhouse.operators import dimensions, facts, marts, views
-from reelhouse.operators.quality import quarantine_records
+from reelhouse.operators.quality import quarantine_records, rule_counts, user_event_rules
 from reelhouse.plans.common import publish
 from reelhouse.plans.layers import RUN_TS, Layers
 from reelhouse.sources.lake import new_lake
@@ -60,10 +60,19 @@ def dim_platform(spark: SparkSession, root: str, lake: str | None = None) -> Dat
 
 # --- quality -----------------------------------------------------------------------
 
-def quarantine_user_events(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Raw client events failing a rule, with their reasons, appended to quarantine."""
-    rejected = Layers.open(spark, root).rejected_events
-    records = quarantine_records(rejected, "user_events_raw", "event_id")
+def quarantine_user_events(spark: SparkSession, root: str, lake: str | None = None,
+                           run_ts=RUN_TS) -> DataFrame:
+    """Raw client events failing a rule, with their reasons, appended to quarantine.
+
+    The checked and failed counts per rule of the same run are appended to
+    ``dq_metrics``; only rows passing every rule reach the event facts.
+    """
+    lake = lake or new_lake(spark, "quarantine")
+    layers = Layers.open(spark, root)
+    counts = rule_counts(layers.raw["user_events_raw"], "user_events_raw", user_event_rules(),
+                         run_ts)
+    publish(spark, counts, "dq_metrics", "quality", lake=lake, mode="append")
+    records = quarantine_records(layers.rejected_events, "user_events_raw", "event_id")
     return publish(spark, records, "quarantine_events", "quality", lake=lake, mode="append")
 
 
