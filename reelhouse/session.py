@@ -12,10 +12,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Deduplication keeps the first row per key where almost every key is
-    # unique: a map-side partial limit would sort every input split only to
-    # drop the few repeated deliveries, so the rows go straight to the shuffle.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.ui.enabled": "false",
 }
 
