@@ -55,3 +55,16 @@ def test_stored_mart_reads_prune_partitions_and_columns(spark, smallest):
 def test_power_user_cutoff_is_a_scalar_subquery(spark, smallest):
     text = plan_text(reports.power_users(spark, smallest))
     assert "Subquery" in text and "Join" not in text
+
+
+def test_repeated_deliveries_are_cut_before_the_shuffle(spark, smallest):
+    lines = plan_text(Layers.open(spark, smallest).events).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(event_id" in line)
+    partial = next(i for i, line in enumerate(lines)
+                   if "WindowGroupLimit" in line and line.rstrip().endswith("Partial"))
+    assert exchange < partial
+
+
+def test_sessions_aggregate_partially_before_the_shuffle(spark, smallest):
+    text = plan_text(Layers.open(spark, smallest).fact_sessions)
+    assert text.count("Aggregate") >= 2
