@@ -268,3 +268,65 @@ def retention_cohorts(sessions: DataFrame, origin="2025-11-01", period_days: int
         "active_users",
     ).select("cohort_start", "period_offset", "cohort_users", "active_users",
              ratio("active_users", "cohort_users").alias("retention_rate"))
+
+
+# --- further daily marts ------------------------------------------------------------
+
+def payment_daily_summary(payments: DataFrame) -> DataFrame:
+    """Payments and amounts per date, currency and status.
+
+    Amounts stay in their own currency (no conversion), refunds stay negative;
+    ``amount`` sums non-NULL amounts and is NULL when every amount is NULL.
+    """
+    return (payments.groupBy(F.col("event_date").alias("kpi_date"), "currency", "status")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count_distinct("user_id").alias("paying_users"),
+                 F.sum("amount_usd").alias("amount")))
+
+
+def content_sentiment_daily(social: DataFrame, dim_content: DataFrame) -> DataFrame:
+    """Scored posts, mentions and mean sentiment per date and title, with the title name."""
+    daily = (social.groupBy(F.col("event_date").alias("kpi_date"), "content_id")
+             .agg(F.count(F.lit(1)).alias("signals"),
+                  F.sum("mentions").cast("bigint").alias("mentions"),
+                  F.sum("sentiment_score").alias("s_sum"),
+                  F.count("sentiment_score").alias("s_n")))
+    titles = dim_content.select("content_id", "title")
+    return (daily.join(titles, "content_id", "left")
+            .select("kpi_date", "content_id", "title", "signals", "mentions",
+                    ratio(F.col("s_sum").cast("double"), "s_n").alias("sentiment_avg")))
+
+
+def qoe_error_codes(qoe: DataFrame) -> DataFrame:
+    """Error events per date, error code, platform and device type."""
+    return (qoe.filter(F.col("error_code").isNotNull())
+            .groupBy(F.col("event_date").alias("kpi_date"), "error_code", "platform", "device_type")
+            .agg(F.count(F.lit(1)).alias("error_events"),
+                 F.count_distinct("user_id").alias("affected_users")))
+
+
+def campaign_pacing(ad_events: DataFrame, dim_campaign: DataFrame, as_of) -> DataFrame:
+    """Spend to date against budget per campaign.
+
+    ``spend_usd`` sums ad revenue of the campaign's events from its start date
+    through ``as_of``; ``budget_used`` is spend over budget and
+    ``flight_elapsed`` the share of the flight's days passed by ``as_of``
+    (NULL when the campaign has no end date or no budget).
+    """
+    d = date_lit(as_of)
+    spend = (ad_events.filter(F.col("campaign_id").isNotNull() & (F.col("event_date") <= d))
+             .groupBy(F.col("campaign_id").alias("s_campaign_id"), F.col("event_date").alias("day"))
+             .agg(F.sum("revenue_usd").alias("revenue")))
+    c = dim_campaign.alias("c")
+    joined = c.join(spend, (F.col("c.campaign_id") == F.col("s_campaign_id"))
+                    & (F.col("day") >= F.col("c.start_date")), "left")
+    totals = (joined.groupBy("c.campaign_id", "c.campaign_name", "c.status", "c.start_date",
+                             "c.end_date", "c.budget_usd")
+              .agg(F.coalesce(F.sum("revenue"), F.lit(Decimal(0))).cast("decimal(38,6)")
+                   .alias("spend_usd")))
+    flight = F.datediff("end_date", "start_date") + 1
+    passed = F.least(F.greatest(F.datediff(d, "start_date") + 1, F.lit(0)), flight)
+    return totals.select(
+        "campaign_id", "campaign_name", "status", "start_date", "end_date", "budget_usd",
+        "spend_usd", ratio("spend_usd", "budget_usd").alias("budget_used"),
+        ratio(passed, flight).alias("flight_elapsed"))

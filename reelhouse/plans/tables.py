@@ -197,6 +197,28 @@ def retention_cohorts(spark: SparkSession, root: str, origin="2025-11-01", perio
     return marts.retention_cohorts(Layers.open(spark, root).fact_sessions, origin, period_days)
 
 
+def payment_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, paying users and amounts per date, currency and status."""
+    return marts.payment_daily_summary(Layers.open(spark, root).fact_payments)
+
+
+def content_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Scored posts, mentions and mean sentiment per date and title."""
+    layers = Layers.open(spark, root)
+    return marts.content_sentiment_daily(layers.fact_social_signals, layers.dim_content)
+
+
+def qoe_error_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Error events and affected users per date, error code, platform and device."""
+    return marts.qoe_error_codes(Layers.open(spark, root).fact_qoe)
+
+
+def campaign_pacing(spark: SparkSession, root: str, as_of="2025-11-30") -> DataFrame:
+    """Campaign spend to date against budget and flight progress."""
+    layers = Layers.open(spark, root)
+    return marts.campaign_pacing(layers.fact_ad_events, layers.dim_campaign, as_of)
+
+
 # --- views ---------------------------------------------------------------------------
 
 def _view(spark: SparkSession, layers: Layers, name: str) -> DataFrame:
