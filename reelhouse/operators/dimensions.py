@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions import clean_id, clean_lower, clean_text, surrogate_key
+from reelhouse.functions import clean_lower, clean_text, surrogate_key
 from reelhouse.operators.dedup import latest_per_key
 
 _SRC = "__merge_src"
@@ -168,11 +168,6 @@ def merge_dim_user(current: DataFrame, profile_changes_raw: DataFrame) -> DataFr
     return scd1_merge(current.select(*DIM_USER_COLUMNS), changes, "user_id", order)
 
 
-def clean_ids(df: DataFrame, *cols: str) -> DataFrame:
-    """Trim the given id columns, blank as NULL."""
-    return df.select(*[clean_id(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 # --- calendar ----------------------------------------------------------------------
 
 def dim_date(dates_source: DataFrame, date_col: str, fiscal_start_month: int = 1,

@@ -137,10 +137,6 @@ class StoredLayers(Layers):
         return self._read("gold", name)
 
 
-def _mart_columns(layers: Layers, name: str) -> list[str]:
-    return getattr(layers, name).columns
-
-
 # --- full build ------------------------------------------------------------------------
 
 def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) -> DataFrame:
