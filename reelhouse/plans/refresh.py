@@ -297,13 +297,20 @@ def backfill(spark: SparkSession, layers: Layers, lake: str, start, end, as_of=N
     """Rebuild facts, then marts, for an explicit date range from all raw rows.
 
     Every arrival date is scanned, so events too late for the rolling window
-    are included.  Returns the reconciliation of the range afterwards.
+    are included.  Afterwards plays, ad revenue and DAU of the range are
+    reconciled between the stored facts and marts; the result is appended to
+    ``ops/reconciliation`` (with the run timestamp) and that run's rows are
+    returned.
     """
     refresh_facts(spark, layers, lake, start, end)
     refresh_marts(spark, lake, start, end, as_of or end, run_ts,
                   names=[m for m in MARTS if m != "subscription_daily_summary"])
     stored = StoredLayers(spark, lake, run_ts)
-    return reconcile(stored, start, end, marts_from=stored)
+    checked = reconcile(stored, start, end, marts_from=stored).select(
+        ts_lit(run_ts).alias("run_ts"), "*")
+    path = table_path(lake, "ops", "reconciliation")
+    append_table(checked, path)
+    return read_table(spark, path, checked.columns).filter(F.col("run_ts") == ts_lit(run_ts))
 
 
 # --- merge -------------------------------------------------------------------------

@@ -9,13 +9,14 @@ folder under the shared workspace (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.functions import as_date
+from reelhouse.functions import as_date, date_lit
 from reelhouse.operators import dimensions, facts, marts, views
 from reelhouse.operators.quality import quarantine_records, rule_counts, user_event_rules
 from reelhouse.plans.common import publish
 from reelhouse.plans.layers import RUN_TS, Layers
-from reelhouse.sources.lake import new_lake
+from reelhouse.sources.lake import new_lake, read_table, replace_partitions, table_path
 
 
 # --- dimensions (replaced whole) ---------------------------------------------------
@@ -157,9 +158,14 @@ def audience_daily_engagement(spark: SparkSession, root: str, run_ts=RUN_TS,
 
 def subscription_daily_summary(spark: SparkSession, root: str, as_of="2025-11-30",
                                run_ts=RUN_TS, lake: str | None = None) -> DataFrame:
-    """Subscription snapshot mart for ``as_of``."""
+    """Subscription snapshot mart for ``as_of``: replaces that one date partition
+    of the stored mart and returns the partition."""
     layers = Layers.open(spark, root, run_ts=run_ts, as_of=as_date(as_of))
-    return _mart(spark, layers, "subscription_daily_summary", lake)
+    path = table_path(lake or new_lake(spark, "subscriptions"), "gold",
+                      "subscription_daily_summary")
+    df = layers.subscription_daily_summary
+    replace_partitions(spark, df, path, "kpi_date", as_of, as_of)
+    return read_table(spark, path, df.columns).filter(F.col("kpi_date") == date_lit(as_of))
 
 
 def ad_daily_yield(spark: SparkSession, root: str, run_ts=RUN_TS, lake: str | None = None
