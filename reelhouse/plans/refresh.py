@@ -15,7 +15,9 @@ are picked up without rebuilding history:
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +141,26 @@ class StoredLayers(Layers):
 
 # --- full build ------------------------------------------------------------------------
 
+def run_concurrently(writes: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent table writes as concurrent Spark jobs; return their results.
+
+    Writes of one layer do not depend on each other; submitting them together
+    lets small tables share the cluster instead of queueing one after another.
+    The first failure is raised once every write has finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(w) for w in writes]
+    return [f.result() for f in futures]
+
+
 def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) -> DataFrame:
     """Daily job: rebuild every dimension, fact and mart, replacing each whole.
 
-    Facts are written first and the marts are computed from the stored facts,
-    so each layer starts from stored data.  Row counts of every table read
-    and written are appended to ``ops/run_row_counts``; that run's counts are
-    returned.
+    The client events are deduplicated once and stored; the event facts are
+    written from that copy and the marts from the stored facts, so each layer
+    starts from stored data.  Tables of one layer are written concurrently.
+    Row counts of every table read and written are appended to
+    ``ops/run_row_counts``; that run's counts are returned.
     """
     counts: list[DataFrame] = []
 
@@ -157,25 +172,29 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
     for name, df in layers.raw.items():
         count("raw", name, df)
     quarantine = layers.quarantine_events
-    append_table(quarantine, table_path(lake, "quality", "quarantine_events"))
+    events_path = table_path(lake, "silver", "events")
+    first = [partial(append_table, quarantine, table_path(lake, "quality", "quarantine_events")),
+             partial(overwrite_table, layers.events, events_path, ["event_date"])]
+    first += [partial(overwrite_table, getattr(layers, name), table_path(lake, "silver", name))
+              for name in DIMENSIONS]
+    run_concurrently(first)
     count("quarantine", "quarantine_events", quarantine)
     for name in DIMENSIONS:
-        path = table_path(lake, "silver", name)
-        overwrite_table(getattr(layers, name), path)
-        count("silver", name, read_table(spark, path))
-    # Deduplicate the client events once; the four event facts read the stored copy.
-    events_path = table_path(lake, "silver", "events")
-    overwrite_table(layers.events, events_path, ["event_date"])
+        count("silver", name, read_table(spark, table_path(lake, "silver", name)))
+
     layers = layers.with_events(read_table(spark, events_path, layers.events.columns))
-    for name, date_col in FACTS.items():
-        path = table_path(lake, "silver", name)
-        overwrite_table(getattr(layers, name), path, [date_col])
-        count("silver", name, read_table(spark, path))
+    run_concurrently([partial(overwrite_table, getattr(layers, name),
+                              table_path(lake, "silver", name), [date_col])
+                      for name, date_col in FACTS.items()])
+    for name in FACTS:
+        count("silver", name, read_table(spark, table_path(lake, "silver", name)))
+
     stored = StoredLayers(spark, lake, run_ts, layers.as_of)
+    run_concurrently([partial(overwrite_table, getattr(stored, name),
+                              table_path(lake, "gold", name), [MART_DATE]) for name in MARTS])
     for name in MARTS:
-        path = table_path(lake, "gold", name)
-        overwrite_table(getattr(stored, name), path, [MART_DATE])
-        count("gold", name, read_table(spark, path))
+        count("gold", name, read_table(spark, table_path(lake, "gold", name)))
+
     run = union_all(counts).select(ts_lit(run_ts).alias("run_ts"), "layer", "table_name",
                                    F.col("row_count").cast("bigint"))
     metrics_path = table_path(lake, "ops", "run_row_counts")
@@ -220,19 +239,20 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     window = window.with_events(stage(spark, window.events))
     refresh_dimensions(spark, layers, lake)
     _merge_attribute_dims(spark, window, lake)
-    emptied = {}
-    for name in names:
-        df = getattr(window, name)
-        emptied[name] = replace_partitions(spark, df, table_path(lake, "silver", name),
-                                           FACTS[name], start, end)
-    return emptied
+    frames = {name: getattr(window, name) for name in names}
+    results = run_concurrently([
+        partial(replace_partitions, spark, df, table_path(lake, "silver", name), FACTS[name],
+                start, end) for name, df in frames.items()])
+    return dict(zip(frames, results))
 
 
 def refresh_dimensions(spark: SparkSession, layers: Layers, lake: str) -> None:
     """Replace the export-based dimensions (catalog, viewers, subscriptions,
     campaigns) with their current state; each is a small snapshot table."""
-    for name in ("dim_content", "dim_user", "dim_subscription", "dim_campaign"):
-        overwrite_table(stage(spark, getattr(layers, name)), table_path(lake, "silver", name))
+    names = ("dim_content", "dim_user", "dim_subscription", "dim_campaign")
+    frames = {name: getattr(layers, name) for name in names}
+    run_concurrently([partial(overwrite_table, df, table_path(lake, "silver", name))
+                      for name, df in frames.items()])
 
 
 def _merge_attribute_dims(spark: SparkSession, window: Layers, lake: str) -> None:
@@ -257,16 +277,17 @@ def refresh_marts(spark: SparkSession, lake: str, start, end, as_of=None, run_ts
     """
     as_of = as_date(as_of or end)
     stored = StoredLayers(spark, lake, run_ts, as_of)
-    emptied = {}
+    window = _window_facts(stored, start, end)
+    writes = []
     for name in names:
         path = table_path(lake, "gold", name)
         if name == "subscription_daily_summary":
-            emptied[name] = replace_partitions(spark, stored.subscription_daily_summary, path,
-                                               MART_DATE, as_of, as_of)
-            continue
-        df = getattr(_window_facts(stored, start, end), name)
-        emptied[name] = replace_partitions(spark, df, path, MART_DATE, start, end)
-    return emptied
+            writes.append(partial(replace_partitions, spark, stored.subscription_daily_summary,
+                                  path, MART_DATE, as_of, as_of))
+        else:
+            writes.append(partial(replace_partitions, spark, getattr(window, name), path,
+                                  MART_DATE, start, end))
+    return dict(zip(names, run_concurrently(writes)))
 
 
 def _window_facts(stored: StoredLayers, start, end) -> StoredLayers:
