@@ -43,7 +43,10 @@ def workspace_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` use the folder named by ``spark.checkpoint.dir``."""
     root = workspace_root(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return root  # remote sessions take the folder from spark.checkpoint.dir
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
