@@ -181,7 +181,9 @@ def dim_date(dates_source: DataFrame, date_col: str, fiscal_start_month: int = 1
     """
     bounds = dates_source.agg(F.min(date_col).alias("first"), F.max(date_col).alias("last"))
     days = bounds.select(F.explode(F.sequence("first", "last")).alias("kpi_date"))
-    shifted = F.add_months(F.col("kpi_date"), 13 - fiscal_start_month if fiscal_start_month > 1 else 0)
+    lead = 13 - fiscal_start_month if fiscal_start_month > 1 else 0
+    shifted = F.add_months(F.col("kpi_date"), lead)
+    fiscal_year_start = F.add_months(F.trunc(shifted, "year"), -lead)
     holiday_dates = [F.lit(h).cast("date") for h in holidays]
     is_holiday = F.col("kpi_date").isin(*holiday_dates) if holiday_dates else F.lit(False)
     return days.select(
@@ -197,5 +199,6 @@ def dim_date(dates_source: DataFrame, date_col: str, fiscal_start_month: int = 1
         F.year(shifted).alias("fiscal_year"),
         F.quarter(shifted).alias("fiscal_quarter"),
         F.month(shifted).alias("fiscal_month"),
+        (F.floor(F.datediff("kpi_date", fiscal_year_start) / 7) + 1).cast("int").alias("fiscal_week"),
         is_holiday.alias("is_holiday"),
     )

@@ -51,6 +51,7 @@ def test_dim_date_fiscal_periods(spark):
     assert (cal[D(2025, 7, 1)].fiscal_year, cal[D(2025, 7, 1)].fiscal_quarter) == (2026, 1)
     assert cal[D(2025, 7, 1)].is_holiday and not cal[D(2025, 7, 2)].is_holiday
     assert cal[D(2025, 6, 30)].iso_day_of_week == 1
+    assert (cal[D(2025, 7, 1)].fiscal_week, cal[D(2025, 6, 30)].fiscal_week) == (1, 53)
 
 
 def test_drifted_dates(spark):
