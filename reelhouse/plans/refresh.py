@@ -240,9 +240,12 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     refresh_dimensions(spark, layers, lake)
     _merge_attribute_dims(spark, window, lake)
     frames = {name: getattr(window, name) for name in names}
-    results = run_concurrently([
-        partial(replace_partitions, spark, df, table_path(lake, "silver", name), FACTS[name],
-                start, end) for name, df in frames.items()])
+    writes = [partial(replace_partitions, spark, df, table_path(lake, "silver", name),
+                      FACTS[name], start, end) for name, df in frames.items()]
+    # The stored deduplicated events follow the same window.
+    writes.append(partial(replace_partitions, spark, window.events,
+                          table_path(lake, "silver", "events"), "event_date", start, end))
+    results = run_concurrently(writes)
     return dict(zip(frames, results))
 
 

@@ -98,6 +98,10 @@ def test_rolling_refresh_equals_full_build_in_window(spark, smallest):
         in_window = F.col("kpi_date").between(start, end)
         assert rows_of(after.filter(in_window)) == rows_of(full.content_daily_kpis.filter(in_window))
         assert rows_of(after.filter(~in_window)) == outside_before
+        events = read_table(spark, table_path(lake, "silver", "events"), full.events.columns)
+        in_window_events = F.col("event_date").between(start, end)
+        assert rows_of(events.filter(in_window_events)) == \
+            rows_of(full.events.filter(in_window_events))
         audience = stored.mart("audience_daily_engagement")
         want = full.audience_daily_engagement
         assert rows_of(audience.filter(in_window), want.columns) == rows_of(want.filter(in_window))
