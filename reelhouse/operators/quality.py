@@ -72,9 +72,12 @@ def split_valid(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]
 
     Valid plus rejected rows always equal the input rows.
     """
-    checked = with_reasons(df, rules)
-    valid = checked.filter(F.size(REASONS) == 0).drop(REASONS)
-    rejected = checked.filter(F.size(REASONS) > 0)
+    any_failed = rules[0].failed
+    for r in rules[1:]:
+        any_failed = any_failed | r.failed
+    # Valid rows are kept with one boolean test, without building a reasons array.
+    valid = df.filter(~any_failed)
+    rejected = with_reasons(df.filter(any_failed), rules)
     return valid, rejected
 
 
