@@ -4,6 +4,7 @@
     python -m reelhouse hourly  --landing /landing/events --raw /data/raw --lake /lake
     python -m reelhouse backfill --raw /data/raw --lake /lake --start 2025-11-20 --end 2025-11-25
     python -m reelhouse land    --raw /exports --bronze /lake/bronze
+    python -m reelhouse stream  --landing /landing/events --lake /lake [--trigger "1 minute"]
     python -m reelhouse report  top_content_by_engagement --raw /data/raw --out /reports/top
 """
 
@@ -16,6 +17,8 @@ from reelhouse.functions import as_date
 from reelhouse.plans import jobs, quality, refresh, reports
 from reelhouse.plans.layers import Layers
 from reelhouse.session import build_session
+from reelhouse.sources.lake import table_path
+from reelhouse.streaming.events import start_event_landing
 
 
 def _run_ts(text: str | None) -> dt.datetime:
@@ -55,6 +58,12 @@ def main(argv: list[str] | None = None) -> None:
     land.add_argument("--bronze", required=True)
     land.add_argument("--run-ts")
 
+    stream = sub.add_parser("stream", help="land event files continuously until stopped")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--lake", required=True)
+    stream.add_argument("--trigger", default="1 minute")
+    stream.add_argument("--max-files-per-trigger", type=int, default=100)
+
     report = sub.add_parser("report", help="write one report or check as Parquet")
     report.add_argument("name")
     report.add_argument("--raw", required=True)
@@ -74,6 +83,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "land":
         jobs.land_batch_feeds(spark, args.raw, args.bronze, _run_ts(args.run_ts)) \
             .groupBy("feed").count().show()
+    elif args.command == "stream":
+        query = start_event_landing(
+            spark, args.landing, table_path(args.lake, "bronze", "user_events_raw"),
+            table_path(args.lake, "_checkpoints", "user_events_raw"),
+            args.max_files_per_trigger, processing_time=args.trigger)
+        query.awaitTermination()
     elif args.command == "report":
         job = getattr(reports, args.name, None) or getattr(quality, args.name)
         job(spark, args.raw).write.mode("overwrite").parquet(args.out)
