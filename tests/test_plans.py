@@ -39,7 +39,8 @@ def test_refresh_bounds_reach_the_event_scan(spark, smallest):
     window = refresh.events_for_dates(Layers.open(spark, smallest), dt.date(2025, 11, 27),
                                       dt.date(2025, 11, 30))
     text = plan_text(window.fact_playback)
-    assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in text
+    pushed = text[text.index("PushedFilters"):][:200]
+    assert "GreaterThanOrEqual(event_ts" in pushed and "LessThan(event_ts" in pushed
 
 
 def test_stored_mart_reads_prune_partitions_and_columns(spark, smallest):
