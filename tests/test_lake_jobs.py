@@ -117,3 +117,17 @@ def test_merge_rows_upserts_with_null_keys(spark):
     assert set(map(tuple, merged.collect())) == want
     twice = refresh.merge_rows(merged, new, ["campaign_id", "placement", "ad_format"])
     assert set(map(tuple, twice.collect())) == want
+
+
+def test_hourly_job_lands_new_files_and_refreshes_the_window(spark, smallest):
+    cutoff = dt.datetime(2025, 11, 28, tzinfo=dt.timezone.utc)
+    lake = new_lake(spark, "test-hourly")
+    refresh.build_lake(spark, _cut(spark, smallest, cutoff), lake)
+    landing = table_path(lake, "landing", "events")
+    (read_feed(spark, smallest, "user_events_raw").repartition(4).write
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(landing))
+    from reelhouse.plans import jobs
+    got = jobs.hourly_job(spark, landing, smallest, lake, "2025-11-30", 3)
+    start, end = D(2025, 11, 27), D(2025, 11, 30)
+    want = Layers.open(spark, smallest).content_daily_kpis.filter(F.col("kpi_date").between(start, end))
+    assert rows_of(got, want.columns) == rows_of(want)
