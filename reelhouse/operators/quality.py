@@ -1,8 +1,8 @@
 """Required-field and type rules, quarantine routing and quality metrics.
 
-A rule is a named boolean Column that is true when a row fails.  All rules of a
-feed are evaluated in one projection into a ``reasons`` array, so splitting
-rows into valid and rejected needs no second pass over the rules.
+A rule is a named boolean Column that is true when a row fails.  Valid rows
+are kept with one combined test; only rejected rows get a ``reasons`` array
+listing every rule they break, in rule order.
 """
 
 from __future__ import annotations
