@@ -22,25 +22,56 @@ RUN_TS = marts.RUN_TS_DEFAULT
 AS_OF = dt.date(2025, 11, 30)
 
 
+class RawFeeds(Mapping):
+    """The raw feeds under one folder, each read with its declared schema on
+    first access; ``replaced`` swaps in other DataFrames for some feeds."""
+
+    def __init__(self, spark: SparkSession, root: str,
+                 overrides: Mapping[str, DataFrame] | None = None):
+        self.spark = spark
+        self.root = root
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        if feed not in self._frames:
+            if feed not in FEED_SCHEMAS:
+                raise KeyError(feed)
+            self._frames[feed] = read_feed(self.spark, self.root, feed)
+        return self._frames[feed]
+
+    def __iter__(self):
+        return iter(FEED_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(FEED_SCHEMAS)
+
+    def replaced(self, frames: Mapping[str, DataFrame]) -> RawFeeds:
+        return RawFeeds(self.spark, self.root, {**self._frames, **frames})
+
+
 class Layers:
     """Dimensions, facts, marts and views derived from raw feed DataFrames."""
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame],
                  run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF):
         self.spark = spark
-        self.raw = dict(raw)
+        self.raw = raw if isinstance(raw, RawFeeds) else dict(raw)
         self.run_ts = run_ts
         self.as_of = as_of
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, **kwargs) -> Layers:
-        """Layers over the raw feeds stored under ``root`` (``{root}/{feed}.parquet``)."""
-        raw = {feed: read_feed(spark, root, feed) for feed in FEED_SCHEMAS}
-        return cls(spark, raw, **kwargs)
+        """Layers over the raw feeds stored under ``root`` (``{root}/{feed}.parquet``).
+
+        A feed is only opened when a layer first needs it.
+        """
+        return cls(spark, RawFeeds(spark, root), **kwargs)
 
     def with_raw(self, **frames: DataFrame) -> Layers:
         """The same layers over some replaced raw feeds."""
-        return Layers(self.spark, {**self.raw, **frames}, self.run_ts, self.as_of)
+        raw = (self.raw.replaced(frames) if isinstance(self.raw, RawFeeds)
+               else {**self.raw, **frames})
+        return Layers(self.spark, raw, self.run_ts, self.as_of)
 
     def with_events(self, events: DataFrame) -> Layers:
         """The same layers with the deduplicated client events taken from ``events``
