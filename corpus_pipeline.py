@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import exact_dedup, mixing, near_dedup, packing, quality
+from reelhouse.llm import exact_dedup, mixing, near_dedup, packing, text_quality
 from reelhouse.llm.common import read, stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier accepts, trained on the table ``labels``."""
-    return quality.good_documents(docs, read(spark, folder, "labels"))
+    return text_quality.good_documents(docs, read(spark, folder, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import read, stage, text_or_empty
-from reelhouse.llm.quality import held_out, training_texts
+from reelhouse.llm.text_quality import held_out, training_texts
 
 THRESHOLD = 0.5
 MOST_LABELS = 8_000  # labelled texts the lexicon is learned from
