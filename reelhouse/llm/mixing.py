@@ -119,7 +119,8 @@ def mix(docs: DataFrame, targets: DataFrame | None = None, seed: int = SEED,
         .join(sources.select("source_key", "chance"), "source_key")
         .select("id", "row_key", "source_key", "size", "row",
                 F.struct(cell.alias("cell"), place.alias("place"), "row").alias("rank")), "ranks")
-    plan = stage(sources.join(_last_taken(ranked, sources), "source_key", "left")
+    partly = sources.filter("chance > 0")  # others take all documents equally often
+    plan = stage(sources.join(_last_taken(ranked, partly), "source_key", "left")
                  .withColumn("changed", F.array().cast("array<bigint>")), "plan")
     taken = (F.coalesce(F.col("rank") <= F.col("last"), F.lit(False))
              != F.array_contains("changed", F.col("row")))
