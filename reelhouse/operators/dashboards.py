@@ -271,3 +271,38 @@ def slice_kpis(df: DataFrame, date_col: str = "kpi_date", start=None, end=None,
         if values:
             rows = rows.filter(F.col(col).isin(*values))
     return rows
+
+
+def _standard(values: Sequence[str]) -> list[str]:
+    """Slicer values as the standardized columns hold them."""
+    return [v.strip().lower() for v in values]
+
+
+def audience_kpis_by_slice(sessions_enriched: DataFrame, start="2025-11-01", end="2025-11-30",
+                           countries: Sequence[str] = (), platforms: Sequence[str] = (),
+                           device_types: Sequence[str] = ()) -> DataFrame:
+    """Daily active users, sessions and session depth for the chosen audience.
+
+    Users are counted once a day, however many segments they appear in.
+    """
+    rows = slice_kpis(sessions_enriched, "session_date", start, end, country=_standard(countries),
+                      platform=_standard(platforms), device_type=_standard(device_types))
+    return rows.groupBy(F.col("session_date").alias("kpi_date")).agg(
+        F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("sessions"),
+        F.avg("total_watch_time_sec").alias("avg_session_watch_time_sec"),
+        F.avg("total_events").alias("avg_events_per_session"))
+
+
+def ad_kpis_by_slice(ad_daily_yield: DataFrame, start="2025-11-01", end="2025-11-30",
+                     campaign_ids: Sequence[int] = (), placements: Sequence[str] = (),
+                     ad_formats: Sequence[str] = ()) -> DataFrame:
+    """Daily impressions, clicks, revenue and their ratios for the chosen ads."""
+    rows = slice_kpis(ad_daily_yield, start=start, end=end, campaign_id=campaign_ids,
+                      placement=_standard(placements), ad_format=_standard(ad_formats))
+    sums = rows.groupBy("kpi_date").agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum("revenue_usd").cast("decimal(38,6)").alias("revenue_usd"))
+    return sums.select("kpi_date", "impressions", "clicks", ratio("clicks", "impressions").alias("ctr"),
+                       "revenue_usd", F.try_divide(F.col("revenue_usd").cast("double") * 1000,
+                                                   F.col("impressions").cast("double")).alias("rpm"))

@@ -160,3 +160,21 @@ def content_kpis_by_slice(spark: SparkSession, root: str, start="2025-11-24", en
     layers = Layers.open(spark, root)
     return dashboards.content_kpis_by_slice(layers.kpi_content_daily, layers.dim_content, start,
                                             end, genres, content_types, languages)
+
+
+def audience_kpis_by_slice(spark: SparkSession, root: str, start="2025-11-01", end="2025-11-30",
+                           countries: Sequence[str] = ("brazil", "mexico"),
+                           platforms: Sequence[str] = ("ios", "android"),
+                           device_types: Sequence[str] = ()) -> DataFrame:
+    """The audience page under its slicers."""
+    return dashboards.audience_kpis_by_slice(Layers.open(spark, root).sessions_enriched, start, end,
+                                             countries, platforms, device_types)
+
+
+def ad_kpis_by_slice(spark: SparkSession, root: str, start="2025-11-01", end="2025-11-30",
+                     campaign_ids: Sequence[int] = (),
+                     placements: Sequence[str] = ("pre_roll", "mid_roll"),
+                     ad_formats: Sequence[str] = ("video_15s",)) -> DataFrame:
+    """The ads page under its slicers."""
+    return dashboards.ad_kpis_by_slice(Layers.open(spark, root).ad_daily_yield, start, end,
+                                       campaign_ids, placements, ad_formats)
