@@ -46,8 +46,8 @@ def split_user_events(user_events_raw: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def standardize_events(valid_events: DataFrame) -> DataFrame:
-    """Trim ids (blank as NULL), fold types and attributes, parse watch time,
-    and derive the UTC ``event_date``.  ``query`` and ``props`` are kept as sent."""
+    """Trim ids (blank as NULL), fold types and attributes, parse watch time.
+    ``query`` and ``props`` are kept as sent."""
     return valid_events.select(
         clean_id("event_id").alias("event_id"),
         clean_id("user_id").alias("user_id"),
@@ -63,17 +63,21 @@ def standardize_events(valid_events: DataFrame) -> DataFrame:
         "props",
         "ingestion_timestamp",
         "source_file",
-        utc_date("event_ts").alias("event_date"),
     )
 
 
 def dedup_events(std_events: DataFrame) -> DataFrame:
     """One row per event: same ``event_id``, or same compound key when the id is
-    missing.  The latest delivery (then the greatest source file) survives."""
+    missing.  The latest delivery (then the greatest source file) survives.
+
+    The UTC ``event_date`` is derived from the surviving copy, after the shuffle,
+    so facts that need the date and sessions, which don't, share one deduplication.
+    """
     order = ([F.col("ingestion_timestamp").desc_nulls_last(),
               F.col("source_file").desc_nulls_last()]
              + [F.col(c).asc_nulls_last() for c in TIE_BREAK])
-    return dedup_with_fallback(std_events, "event_id", COMPOUND_EVENT_KEY, order)
+    return (dedup_with_fallback(std_events, "event_id", COMPOUND_EVENT_KEY, order)
+            .withColumn("event_date", utc_date("event_ts")))
 
 
 def silver_events(user_events_raw: DataFrame) -> DataFrame:
