@@ -119,14 +119,17 @@ def search_funnel(search: DataFrame, playback: DataFrame, as_of="2025-11-30", da
     Plays are every play of the day, so the last rate can exceed 1; days with
     plays but no searches do not appear.
     """
-    s = (search.filter(trailing("event_date", as_of, days))
-         .groupBy(F.col("event_date").alias("d"))
-         .agg(F.count(F.lit(1)).alias("searches"),
-              F.count("clicked_content_id").alias("clickthroughs")))
-    p = (playback.filter(trailing("event_date", as_of, days) & (F.col("event_type") == "play"))
-         .groupBy(F.col("event_date").alias("d"))
-         .agg(F.count(F.lit(1)).alias("plays")))
-    return (s.join(p, "d", "left")
+    none = F.lit(None).cast("bigint")
+    searches = search.select("event_date", F.lit(1).alias("search"), "clicked_content_id", none.alias("play"))
+    plays = playback.filter(F.col("event_type") == "play").select(
+        "event_date", none.alias("search"), F.lit(None).cast("string").alias("clicked_content_id"),
+        F.lit(1).alias("play"))
+    daily = (searches.unionByName(plays).filter(trailing("event_date", as_of, days))
+             .groupBy(F.col("event_date").alias("d"))
+             .agg(F.count("search").alias("searches"),
+                  F.count("clicked_content_id").alias("clickthroughs"),
+                  F.nullif(F.count("play"), F.lit(0)).alias("plays")))
+    return (daily.filter("searches > 0")
             .select("d", "searches", "clickthroughs", "plays",
                     ratio("clickthroughs", "searches").alias("search_ctr"),
                     ratio("plays", "clickthroughs").alias("click_to_play_rate"))
