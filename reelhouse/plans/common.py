@@ -2,26 +2,46 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.sources.lake import append_table, new_lake, overwrite_table, read_table, table_path
+from reelhouse.functions import utc_date
+from reelhouse.sources.lake import (
+    new_lake,
+    overwrite_table,
+    read_table,
+    replace_run,
+    replace_written_partitions,
+    table_path,
+)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, layer: str,
             partition_by: Sequence[str] = (), lake: str | None = None,
-            mode: str = "overwrite") -> DataFrame:
+            run_ts: dt.datetime | None = None) -> DataFrame:
     """Write ``df`` as table ``layer/name`` of a lake and return the stored table.
 
     Without ``lake`` a fresh folder under the shared workspace is used.  The
     returned DataFrame reads the written files, so later steps start from
-    stored data rather than from the lineage that produced it.
+    stored data rather than from the lineage that produced it.  With ``run_ts`` the
+    rows are those of one run: others stay, and a repeated run replaces its own.
     """
     lake = lake or new_lake(spark, name)
     path = table_path(lake, layer, name)
-    if mode == "append":
-        append_table(df, path, partition_by)
-    else:
-        overwrite_table(df, path, partition_by)
+    if run_ts is not None:
+        return replace_run(spark, df, path, run_ts)
+    overwrite_table(df, path, partition_by)
     return read_table(spark, path, df.columns)
+
+
+def store_quarantine(rejected: DataFrame, lake: str) -> DataFrame:
+    """Store rejected rows by feed and arrival date and return them from the table.
+
+    Storing the same rows again replaces them, so reruns add nothing.
+    """
+    path = table_path(lake, "quality", "quarantine_events")
+    replace_written_partitions(rejected.withColumn("arrival_date", utc_date("ingestion_timestamp")),
+                               path, ["source_table", "arrival_date"])
+    return read_table(rejected.sparkSession, path, rejected.columns)

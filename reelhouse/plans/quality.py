@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.functions import ts_lit
 from reelhouse.operators import checks
 from reelhouse.operators.quality import (
     ad_event_rules,
@@ -36,10 +35,9 @@ def dq_metrics(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
 
 def dq_metrics_run(spark: SparkSession, root: str, run_ts=RUN_TS, lake: str | None = None
                    ) -> DataFrame:
-    """Append one run's quality metrics to the ``dq_metrics`` table; return that run's rows."""
-    stored = publish(spark, dq_metrics(spark, root, run_ts), "dq_metrics", "quality", lake=lake,
-                     mode="append")
-    return stored.filter(stored.run_ts == ts_lit(run_ts))
+    """Store one run's quality metrics in the ``dq_metrics`` table and return them."""
+    return publish(spark, dq_metrics(spark, root, run_ts), "dq_metrics", "quality", lake=lake,
+                   run_ts=run_ts)
 
 
 def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:

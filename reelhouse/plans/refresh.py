@@ -22,7 +22,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions import as_date, date_lit, ts_lit, utc_date
+from reelhouse.functions import as_date, clean_id, date_lit, ts_lit, utc_date
 from reelhouse.operators import dimensions, marts, views
 from reelhouse.operators.facts import (
     FACT_AD_EVENTS_COLUMNS,
@@ -35,13 +35,16 @@ from reelhouse.operators.facts import (
 )
 from reelhouse.operators.quality import PLAYBACK_TYPES
 from reelhouse.operators.checks import union_all
+from reelhouse.plans.common import store_quarantine
 from reelhouse.plans.layers import DIMENSIONS, FACTS, MARTS, RUN_TS, Layers
 from reelhouse.sources.lake import (
-    append_table,
     overwrite_table,
+    path_exists,
     read_table,
     replace_partitions,
+    replace_run,
     stage,
+    stage_columns,
     table_path,
 )
 
@@ -159,8 +162,9 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
     The client events are deduplicated once and stored; the event facts are
     written from that copy and the marts from the stored facts, so each layer
     starts from stored data.  Tables of one layer are written concurrently.
-    Row counts of every table read and written are appended to
-    ``ops/run_row_counts``; that run's counts are returned.
+    Rejected rows are stored by arrival date.  Row counts of every table read and
+    written are stored in ``ops/run_row_counts`` and returned; a repeated run
+    replaces its own.
     """
     counts: list[DataFrame] = []
 
@@ -173,12 +177,13 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
         count("raw", name, df)
     quarantine = layers.quarantine_events
     events_path = table_path(lake, "silver", "events")
-    first = [partial(append_table, quarantine, table_path(lake, "quality", "quarantine_events")),
+    quarantine_path = table_path(lake, "quality", "quarantine_events")
+    first = [partial(store_quarantine, quarantine, lake),
              partial(overwrite_table, layers.events, events_path, ["event_date"])]
     first += [partial(overwrite_table, getattr(layers, name), table_path(lake, "silver", name))
               for name in DIMENSIONS]
     run_concurrently(first)
-    count("quarantine", "quarantine_events", quarantine)
+    count("quarantine", "quarantine_events", read_table(spark, quarantine_path))
     for name in DIMENSIONS:
         count("silver", name, read_table(spark, table_path(lake, "silver", name)))
 
@@ -197,10 +202,7 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
 
     run = union_all(counts).select(ts_lit(run_ts).alias("run_ts"), "layer", "table_name",
                                    F.col("row_count").cast("bigint"))
-    metrics_path = table_path(lake, "ops", "run_row_counts")
-    append_table(run, metrics_path)
-    stored_counts = read_table(spark, metrics_path, ["run_ts", "layer", "table_name", "row_count"])
-    return stored_counts.filter(F.col("run_ts") == ts_lit(run_ts))
+    return replace_run(spark, run, table_path(lake, "ops", "run_row_counts"), run_ts)
 
 
 # --- rolling refresh and backfill ------------------------------------------------------------
@@ -209,21 +211,41 @@ def _midnight(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
+#: Identifier of one event in each feed, whose copies may lie on different dates.
+EVENT_IDS = {"ad_events_raw": "ad_event_id", "social_signals_raw": "signal_id",
+             "payment_raw": "payment_id"}
+
+
 def events_for_dates(layers: Layers, start, end) -> Layers:
-    """Layers whose raw event feeds are cut to what facts of ``[start, end]`` need.
+    """Layers whose raw event feeds hold every row that the facts of ``[start, end]`` need.
 
-    Client events are read from the day before ``start`` to the day after
-    ``end``, so sessions that cross midnight are rebuilt whole (sessions are
-    assumed to last under 24 hours).  The bound is on ``event_ts`` itself and
-    reaches the Parquet scan as a pushed filter; every arrival date is read,
-    so events that landed late are included.
+    The latest copy of an event decides its date, and copies may lie on any dates.
+    So an event is taken with all its copies as soon as one of them lies in the
+    window.  A session is rebuilt whole, however long it lasts: if one of its events
+    lies in the window, all its events are taken, again with all their copies.
+
+    Only ids are exchanged to find them; the scan for the window's rows has its
+    bounds on ``event_ts`` pushed down.
     """
-    s, e = as_date(start), as_date(end)
-    lo, hi = ts_lit(_midnight(s - dt.timedelta(days=1))), ts_lit(_midnight(e + dt.timedelta(days=2)))
+    lo = ts_lit(_midnight(as_date(start)))
+    hi = ts_lit(_midnight(as_date(end) + dt.timedelta(days=1)))
+    inside = (F.col("event_ts") >= lo) & (F.col("event_ts") < hi)
+
+    def of_ids(rows: DataFrame, key, ids: DataFrame) -> DataFrame:
+        """The rows whose ``key`` is among those of ``ids``."""
+        wanted = ids.select(key.alias("__id")).dropna().distinct()
+        return (rows.withColumn("__key", key).join(wanted, F.col("__key") == F.col("__id"), "left_semi")
+                .drop("__key"))
+
     cut = {}
-    for feed in ("user_events_raw", "ad_events_raw", "social_signals_raw", "payment_raw"):
-        ts = F.col("event_ts")
-        cut[feed] = layers.raw[feed].filter((ts >= lo) & (ts < hi))
+    for feed, id_col in EVENT_IDS.items():
+        rows, key = layers.raw[feed], F.trim(F.col(id_col).cast("string"))
+        cut[feed] = of_ids(rows, key, rows.filter(inside)).unionByName(rows.filter(key.isNull()))
+    rows, event, session = layers.raw["user_events_raw"], clean_id("event_id"), clean_id("session_id")
+    touched = of_ids(rows, session, rows.filter(inside)).unionByName(
+        rows.filter(inside & session.isNull()))
+    # Copies of an event without an id agree in session and time, so all are in ``touched``.
+    cut["user_events_raw"] = of_ids(rows, event, touched).unionByName(touched.filter(event.isNull()))
     return layers.with_raw(**cut)
 
 
@@ -236,8 +258,9 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     the window.  Returns the emptied dates per fact.
     """
     window = events_for_dates(layers, start, end)
-    window = window.with_events(stage(spark, window.events))
+    window = window.with_events(stage_columns(spark, window.events, "window-events"))
     refresh_dimensions(spark, layers, lake)
+    refresh_quarantine(spark, layers, lake, start)
     _merge_attribute_dims(spark, window, lake)
     frames = {name: getattr(window, name) for name in names}
     writes = [partial(replace_partitions, spark, df, table_path(lake, "silver", name),
@@ -249,6 +272,14 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     return dict(zip(frames, results))
 
 
+def refresh_quarantine(spark: SparkSession, layers: Layers, lake: str, since) -> None:
+    """Store the rejected rows that arrived from ``since`` on, replacing those stored before."""
+    recent = layers.with_raw(**{feed: layers.raw[feed].filter(
+        F.col("ingestion_timestamp") >= ts_lit(_midnight(as_date(since))))
+        for feed in ("user_events_raw", "ad_events_raw")})
+    store_quarantine(recent.quarantine_events, lake)
+
+
 def refresh_dimensions(spark: SparkSession, layers: Layers, lake: str) -> None:
     """Replace the export-based dimensions (catalog, viewers, subscriptions,
     campaigns) with their current state; each is a small snapshot table."""
@@ -262,12 +293,10 @@ def _merge_attribute_dims(spark: SparkSession, window: Layers, lake: str) -> Non
     for name, key in (("dim_geo", "geo_key"), ("dim_device", "device_key"),
                       ("dim_platform", "platform_key")):
         path = table_path(lake, "silver", name)
-        new = getattr(window, name)
-        try:
-            current = read_table(spark, path, new.columns)
-        except Exception:
-            current = None
-        merged = new if current is None else current.unionByName(new).dropDuplicates([key])
+        merged = getattr(window, name)
+        if path_exists(spark, path):
+            current = read_table(spark, path, merged.columns)
+            merged = current.unionByName(merged).dropDuplicates([key])
         overwrite_table(stage(spark, merged), path)
 
 
@@ -322,9 +351,8 @@ def backfill(spark: SparkSession, layers: Layers, lake: str, start, end, as_of=N
 
     Every arrival date is scanned, so events too late for the rolling window
     are included.  Afterwards plays, ad revenue and DAU of the range are
-    reconciled between the stored facts and marts; the result is appended to
-    ``ops/reconciliation`` (with the run timestamp) and that run's rows are
-    returned.
+    reconciled between the stored facts and marts; the result is stored in
+    ``ops/reconciliation`` as the rows of this run and returned.
     """
     refresh_facts(spark, layers, lake, start, end)
     refresh_marts(spark, lake, start, end, as_of or end, run_ts,
@@ -332,9 +360,7 @@ def backfill(spark: SparkSession, layers: Layers, lake: str, start, end, as_of=N
     stored = StoredLayers(spark, lake, run_ts)
     checked = reconcile(stored, start, end, marts_from=stored).select(
         ts_lit(run_ts).alias("run_ts"), "*")
-    path = table_path(lake, "ops", "reconciliation")
-    append_table(checked, path)
-    return read_table(spark, path, checked.columns).filter(F.col("run_ts") == ts_lit(run_ts))
+    return replace_run(spark, checked, table_path(lake, "ops", "reconciliation"), run_ts)
 
 
 # --- merge -------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import as_date, date_lit
 from reelhouse.operators import dimensions, facts, marts, views
 from reelhouse.operators.quality import quarantine_records, rule_counts, user_event_rules
-from reelhouse.plans.common import publish
+from reelhouse.plans.common import publish, store_quarantine
 from reelhouse.plans.layers import RUN_TS, Layers
 from reelhouse.sources.lake import new_lake, read_table, replace_partitions, table_path
 
@@ -63,18 +63,18 @@ def dim_platform(spark: SparkSession, root: str, lake: str | None = None) -> Dat
 
 def quarantine_user_events(spark: SparkSession, root: str, lake: str | None = None,
                            run_ts=RUN_TS) -> DataFrame:
-    """Raw client events failing a rule, with their reasons, appended to quarantine.
+    """Raw client events failing a rule, with their reasons, stored in quarantine.
 
-    The checked and failed counts per rule of the same run are appended to
+    The checked and failed counts per rule of the same run are stored in
     ``dq_metrics``; only rows passing every rule reach the event facts.
     """
     lake = lake or new_lake(spark, "quarantine")
     layers = Layers.open(spark, root)
     counts = rule_counts(layers.raw["user_events_raw"], "user_events_raw", user_event_rules(),
                          run_ts)
-    publish(spark, counts, "dq_metrics", "quality", lake=lake, mode="append")
+    publish(spark, counts, "dq_metrics", "quality", lake=lake, run_ts=run_ts)
     records = quarantine_records(layers.rejected_events, "user_events_raw", "event_id")
-    return publish(spark, records, "quarantine_events", "quality", lake=lake, mode="append")
+    return store_quarantine(records, lake).filter("source_table = 'user_events_raw'")
 
 
 # --- facts (partitioned by their date) -----------------------------------------------
@@ -109,8 +109,7 @@ def fact_ad_events(spark: SparkSession, root: str, lake: str | None = None) -> D
     lake = lake or new_lake(spark, "fact_ad_events")
     layers = Layers.open(spark, root)
     _, rejected = facts.split_ad_events(layers.raw["ad_events_raw"])
-    publish(spark, quarantine_records(rejected, "ad_events_raw", "ad_event_id"),
-            "quarantine_events", "quality", lake=lake, mode="append")
+    store_quarantine(quarantine_records(rejected, "ad_events_raw", "ad_event_id"), lake)
     return publish(spark, layers.fact_ad_events, "fact_ad_events", "silver",
                    partition_by=["event_date"], lake=lake)
 

@@ -99,50 +99,3 @@ def feed_path(root: str, feed: str) -> str:
 def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[feed]).format(fmt).load(feed_path(root, feed))
-
-
-class RawTables:
-    """The raw feeds under one folder, read lazily with their declared schemas.
-
-    Each attribute access builds a fresh scan; Catalyst prunes its columns and
-    pushes filters into it, so unused columns are never read.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def read(self, feed: str) -> DataFrame:
-        return read_feed(self.spark, self.root, feed)
-
-    @property
-    def user_events(self) -> DataFrame:
-        return self.read("user_events_raw")
-
-    @property
-    def ad_events(self) -> DataFrame:
-        return self.read("ad_events_raw")
-
-    @property
-    def content(self) -> DataFrame:
-        return self.read("content_raw")
-
-    @property
-    def user_profiles(self) -> DataFrame:
-        return self.read("user_profile_raw")
-
-    @property
-    def subscriptions(self) -> DataFrame:
-        return self.read("subscription_raw")
-
-    @property
-    def payments(self) -> DataFrame:
-        return self.read("payment_raw")
-
-    @property
-    def campaigns(self) -> DataFrame:
-        return self.read("campaign_raw")
-
-    @property
-    def social_signals(self) -> DataFrame:
-        return self.read("social_signals_raw")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions import ts_lit
 from reelhouse.sources.feeds import BATCH_FEEDS, FEED_SCHEMAS, feed_path
-from reelhouse.sources.lake import append_table
+from reelhouse.sources.lake import append_table, path_exists
 
 RUN_COL = "_run"
 LANDED_AT = "_landed_at"
@@ -45,10 +45,9 @@ def _log_path(bronze: str) -> str:
 
 def landed_runs(spark: SparkSession, bronze: str, run: str) -> set[str]:
     """Feeds already landed for ``run`` (a handful of names from the landing log)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(bronze))
-    except Exception:
+    if not path_exists(spark, _log_path(bronze)):
         return set()
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(bronze))
     return {r.feed for r in log.filter(F.col(RUN_COL) == run).select("feed").distinct().collect()}
 
 

@@ -1,7 +1,9 @@
 """Table writes of the lakehouse layers on partitioned Parquet.
 
 * ``overwrite_table``     replace a whole table (dimensions, full mart rebuilds)
-* ``append_table``        add rows (raw landing, quality and run metrics)
+* ``append_table``        add rows (raw landing)
+* ``replace_written_partitions``  replace whatever partitions the new rows fall into
+* ``replace_run``         store one run's metrics, replacing an earlier try
 * ``replace_partitions``  replace a date range of a date-partitioned table,
                           clearing dates that recompute to no rows
 * ``stage``               cut lineage before a job overwrites a table it reads
@@ -19,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.functions import date_lit
 
@@ -73,6 +76,53 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by:
+        _keep_schema(df, path, partition_by)
+
+
+def _keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add a partition without rows, so that a table that got none can be read back."""
+    columns = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
+    folder = "/".join(f"{c}={'0001-01-01' if df.schema[c].dataType == T.DateType() else 'none'}"
+                      for c in partition_by)
+    target = f"{path.rstrip('/')}/{folder}"
+    if not path_exists(df.sparkSession, target):
+        df.sparkSession.createDataFrame([], columns).coalesce(1).write.parquet(target)
+
+
+def replace_written_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for and leave the others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    _keep_schema(df, path, partition_by)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whichever file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
+RUN = "run"
+
+
+def replace_run(spark: SparkSession, df: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
+    """Store ``df`` as the rows of the run at ``run_ts`` and return them from the table.
+
+    Each run has a partition of its own; running it again replaces what it stored.
+    """
+    run = run_ts.astimezone(dt.timezone.utc).strftime("at-%Y%m%dT%H%M%S")
+    (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
+    stored = spark.read.schema(df.schema.add(RUN, "string")).parquet(path)
+    return stored.filter(F.col(RUN) == run).select(*df.columns)
+
+
+def stage_columns(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once in the shared workspace, for steps that each read a few columns."""
+    path = new_lake(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

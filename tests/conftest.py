@@ -7,7 +7,6 @@ the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -22,8 +21,6 @@ def data_dir(name: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"}
     session = build_session("local[4]", "reelhouse-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelhouse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

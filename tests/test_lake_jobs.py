@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelhouse.functions import ts_lit
 from reelhouse.operators.marts import CONTENT_DAILY_KPIS_COLUMNS
 from reelhouse.plans import refresh
-from reelhouse.plans.layers import FACTS, Layers
-from reelhouse.sources.feeds import BATCH_FEEDS, read_feed
+from reelhouse.plans.layers import FACTS, MARTS, Layers
+from reelhouse.sources.feeds import BATCH_FEEDS, FEED_SCHEMAS, read_feed
 from reelhouse.sources.ingest import land_batch_feeds
 from reelhouse.sources.lake import new_lake, read_table, replace_partitions, table_path
 from reelhouse.streaming.events import JSON_TIMESTAMP_FORMAT, land_available_events, landed_events
@@ -131,3 +132,72 @@ def test_hourly_job_lands_new_files_and_refreshes_the_window(spark, smallest):
     start, end = D(2025, 11, 27), D(2025, 11, 30)
     want = Layers.open(spark, smallest).content_daily_kpis.filter(F.col("kpi_date").between(start, end))
     assert rows_of(got, want.columns) == rows_of(want)
+
+
+def _assert_refresh_equals_full_build(spark, layers, before, start, end):
+    """Facts and marts refreshed for a window equal those of a full build there."""
+    lake = new_lake(spark, "test-window")
+    refresh.build_lake(spark, before, lake)
+    refresh.refresh_facts(spark, layers, lake, start, end)
+    refresh.refresh_marts(spark, lake, start, end, end)
+    stored = refresh.StoredLayers(spark, lake)
+    for name, date_col in FACTS.items():
+        inside = F.col(date_col).between(start, end)
+        assert rows_of(getattr(stored, name).filter(inside)) == \
+            rows_of(getattr(layers, name).filter(inside)), name
+    inside = F.col("kpi_date").between(start, end)
+    want = layers.content_daily_kpis
+    assert rows_of(stored.mart("content_daily_kpis").filter(inside), want.columns) == rows_of(want.filter(inside))
+
+
+@pytest.mark.parametrize("start, end", [(D(2025, 11, 20), D(2025, 11, 25)), (D(2025, 11, 3), D(2025, 11, 3))])
+def test_refresh_takes_copies_on_other_dates_into_account(spark, odd, start, end):
+    cutoff = dt.datetime(2025, 11, 28, tzinfo=dt.timezone.utc)
+    _assert_refresh_equals_full_build(spark, Layers.open(spark, odd), _cut(spark, odd, cutoff), start, end)
+
+
+def _events_only(spark, rows):
+    """Layers over made-up client events; every other feed is empty."""
+    return Layers(spark, {name: raw(spark, name, rows if name == "user_events_raw" else [])
+                          for name in FEED_SCHEMAS})
+
+
+def test_refresh_moves_events_and_rebuilds_long_sessions(spark):
+    moved = [event(event_id="m", session_id="a", event_ts=ts("2025-11-10T10:00:00")),
+             event(event_id="m", session_id="a", event_ts=ts("2025-11-18T10:00:00"),
+                   ingestion_timestamp=ts("2025-11-18T10:00:05"))]
+    long = [event(session_id="long", event_ts=ts(f"2025-11-{day}T12:00:00")) for day in (10, 12, 14)]
+    layers = _events_only(spark, moved + long)
+    for day in (D(2025, 11, 10), D(2025, 11, 18)):
+        _assert_refresh_equals_full_build(spark, layers, _events_only(spark, moved[:1]), day, day)
+
+
+def test_tables_without_rows_can_be_read(spark):
+    lake = new_lake(spark, "test-empty")
+    refresh.build_lake(spark, _events_only(spark, []), lake)
+    stored = refresh.StoredLayers(spark, lake)
+    for name in FACTS:
+        assert getattr(stored, name).count() == 0
+    for name in MARTS:
+        assert stored.mart(name).count() == 0
+
+
+def test_runs_can_be_repeated(spark, smallest):
+    lake, layers = new_lake(spark, "test-repeat"), Layers.open(spark, smallest)
+    quarantine = table_path(lake, "quality", "quarantine_events")
+    counts = rows_of(refresh.build_lake(spark, layers, lake))
+    rejected = rows_of(spark.read.parquet(quarantine), ["source_table", "event_id", "payload"])
+    assert rows_of(refresh.build_lake(spark, layers, lake)) == counts
+    for _ in range(2):
+        first = rows_of(refresh.backfill(spark, layers, lake, "2025-11-20", "2025-11-21"))
+        assert rows_of(spark.read.parquet(quarantine), ["source_table", "event_id", "payload"]) == rejected
+    assert rows_of(refresh.backfill(spark, layers, lake, "2025-11-20", "2025-11-21")) == first
+
+
+def test_an_unreadable_dimension_raises_and_stays(spark, smallest):
+    lake = new_lake(spark, "test-unreadable")
+    path = table_path(lake, "silver", "dim_geo")
+    spark.createDataFrame([("not a dimension",)], "other string").write.parquet(path)
+    with pytest.raises(AnalysisException):
+        refresh._merge_attribute_dims(spark, Layers.open(spark, smallest), lake)
+    assert spark.read.parquet(path).columns == ["other"]
