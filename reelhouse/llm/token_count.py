@@ -46,7 +46,7 @@ class WordCounts(dict):
         super().__init__(self.whole)
 
     def __missing__(self, word: str) -> int:
-        n = len(self.library.encode(word[1:]))
+        n = len(self.library.encode(word[1:])) if len(word) > 1 else 1  # a boundary alone is a token
         if len(self) >= len(self.whole) + REMEMBERED:
             self.clear()
             self.update(self.whole)
