@@ -4,9 +4,10 @@ A document is its token ids and one separator.  Only documents longer than a
 sequence are cut; all pieces but the first then fill a sequence.  The pieces are dealt
 into groups of bounded size and each group is packed by best-fit decreasing.  Lower
 bounds from dual feasible functions tell how many sequences a group needs at least.
-What a group uses beyond its bound could be saved elsewhere: its emptiest sequences
-are opened again, their pieces meet those of other groups, and the rest of the
-packing stands.  This repeats with fewer groups until one group holds what is left.
+A group that needs more than its bound, rounded up, is dealt anew with other such
+groups.  Of a group that meets it, only the emptiest sequences are opened again, as
+many as hold the space that the bound leaves; the rest of its packing stands.  This
+ends when what is left fits into one group, or after ``ROUNDS``.
 
 Null texts count as empty and consist of the separator.  Repeated rows are packed as
 often as they occur, extra columns ignored; an empty table gives no sequences.
@@ -31,6 +32,7 @@ TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 2048
 SEPARATOR = 0
 GROUP = 50_000  # pieces packed together
+ROUNDS = 4
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 PLACES = ", sequence_id long, offset long, open boolean"
@@ -144,11 +146,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
         lengths = frame["length"].to_numpy()
         sequence, offset, space = best_fit_decreasing(lengths, capacity)
         bound = least_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
-        emptiest = np.argsort(-space, kind="stable")
-        # as many as hold the space that the bound says might be saved
-        n_open = np.searchsorted(np.cumsum(space[emptiest]), (len(space) - bound) * capacity - 1e-6) + 1
-        opened = np.zeros(len(space), bool)
-        opened[emptiest[:n_open]] = len(space) - bound > 1e-9
+        gap = len(space) - bound
+        opened = np.full(len(space), gap >= 1 - 1e-9)
+        if 1e-9 < gap < 1 - 1e-9:
+            emptiest = np.argsort(-space, kind="stable")
+            opened[emptiest[:np.searchsorted(np.cumsum(space[emptiest]), gap * capacity - 1e-6) + 1]] = True
         first = np.full(len(space), np.iinfo(np.int64).max)
         np.minimum.at(first, sequence, frame["row"].to_numpy())
         return frame.drop(columns="group").assign(
@@ -156,16 +158,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
 
     waiting = stage(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     schema = f"{PIECES.format(id=kind)}, row long{PLACES}"
-    groups, done = max(1, -(-waiting.count() // group)), []
-    while True:
-        packed = stage(waiting.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    done = []
+    for turn in range(1, ROUNDS + 1):
+        groups = max(1, -(-waiting.count() // group))
+        packed = stage(waiting.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(groups)))
                        .groupBy("group").applyInPandas(pack_group, schema), "packed")
-        if groups == 1:
+        if groups == 1 or turn == ROUNDS:
             done.append(packed)
             break
         done.append(packed.filter(~F.col("open")))
         waiting = packed.filter("open").drop("sequence_id", "offset", "open")
-        groups = min(groups - 1, max(1, -(-waiting.count() // group)))
     return reduce(DataFrame.unionByName, done).drop("row", "open")
 
 
