@@ -144,13 +144,12 @@ def mix(docs: DataFrame, targets: DataFrame | None = None, seed: int = SEED,
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: each row as many times as it has copies."""
-    copies = (mix(docs, id_col=id_col, text_col=text_col, source_col=source_col)
-              .groupBy(F.col("row_key").alias("__row_key")).agg(F.sum("copies").cast("int").alias("__copies"))
-              .filter(F.col("__copies") > 0))
-    return (docs.withColumn("__row_key", row_key(id_col, source_col, text_col))
-            .join(copies, "__row_key").dropDuplicates(["__row_key"])
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-            .select(*docs.columns))
+    each = stage(mix(docs, id_col=id_col, text_col=text_col, source_col=source_col)
+                 .filter("copies > 0").select(
+                     F.col("row_key").alias("__row_key"),
+                     F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("__copy")), "copies")
+    return (docs.withColumn("__row_key", row_key(id_col, source_col, text_col)).dropDuplicates(["__row_key"])
+            .join(each, "__row_key").select(*docs.columns))
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:
