@@ -37,8 +37,8 @@ WORDS = 5
 SIMILARITY = 75  # per cent
 VALUES = 64  # in a signature
 ERRORS = 30
-PACK = 2000  # documents confirmed together
-BLOCK = 8192  # documents of one group compared at once
+PACK = 1000  # documents confirmed together
+BLOCK = 1000  # documents of one group compared at once
 BUCKETS = 1 << 20  # of row keys; at most 8 MB are broadcast
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
