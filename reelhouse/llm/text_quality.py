@@ -54,15 +54,15 @@ class RuleEnsemble:
     intercept: float
     rules: list[tuple[list[tuple[str, bool, float]], float]] = field(default_factory=list)
 
-    def score(self) -> Column:
-        """The chance of label 1, from columns named like the statistics."""
-        total = reduce(Column.__add__, [F.when(_holds(rule), weight).otherwise(0.0)
+    def score(self, statistic=F.col) -> Column:
+        """The chance of label 1; ``statistic`` gives the column of a statistic's name."""
+        total = reduce(Column.__add__, [F.when(_holds(rule, statistic), weight).otherwise(0.0)
                                         for rule, weight in self.rules], F.lit(self.intercept))
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(rule: list[tuple[str, bool, float]]) -> Column:
-    return reduce(Column.__and__, [F.col(name) > limit if above else F.col(name) <= limit
+def _holds(rule: list[tuple[str, bool, float]], statistic=F.col) -> Column:
+    return reduce(Column.__and__, [statistic(name) > limit if above else statistic(name) <= limit
                                    for name, above, limit in rule])
 
 
@@ -134,10 +134,10 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, id_col: str = "doc_id",
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores ``threshold`` or more, all columns as they were."""
     model = train_on_documents(docs, labels)
-    described = docs.select(
-        F.struct(*docs.columns).alias("row"),
-        *[c.alias(n) for n, c in statistics(text_or_empty()).items()])
-    return described.filter(model.score() >= threshold).select("row.*")
+    # Bound to a variable of the predicate, the statistics are computed once for each text;
+    # as columns they would be repeated for every rule when Spark moves the filter to the scan.
+    described = F.array(F.struct(*[c.alias(n) for n, c in statistics(text_or_empty()).items()]))
+    return docs.filter(F.exists(described, lambda text: model.score(lambda name: text[name]) >= threshold))
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
