@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from reelhouse.functions import date_lit, is_blank, ratio, utc_date
 from reelhouse.operators.quality import (
     AD_EVENT_TYPES,
-    JSON_OPTIONS,
     USER_EVENT_TYPES,
     Rule,
 )
@@ -77,11 +76,12 @@ def check_accepted_event_types(user_events_raw: DataFrame, ad_events_raw: DataFr
 def repeated_ids(table_name: str, df: DataFrame, id_expr, ignore: Sequence[str]) -> DataFrame:
     """Ids carried by two or more rows, with the number of distinct row versions.
 
-    A version is a whole raw row minus the arrival columns, reduced to an MD5
-    of its JSON form so the shuffle carries 32 characters instead of the row.
+    A version is a whole raw row minus the arrival columns, reduced to a 64-bit
+    hash so the shuffle carries one number instead of the row.  Whether a column
+    is NULL is hashed too, as NULLs alone leave the hash unchanged.
     """
-    version_cols = [c for c in df.columns if c not in ignore]
-    version = F.md5(F.to_json(F.struct(*version_cols), JSON_OPTIONS))
+    version = F.xxhash64(*[c for name in df.columns if name not in ignore
+                           for c in (F.col(name).isNull(), F.col(name))])
     return (df.select(id_expr.alias("id_value"), version.alias("version"))
             .filter(F.col("id_value").isNotNull())
             .groupBy("id_value")

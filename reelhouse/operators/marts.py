@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import date_lit, ratio, ts_lit
+from reelhouse.functions import clean_id, date_lit, ratio, ts_lit
 
 RUN_TS_DEFAULT = dt.datetime(2025, 12, 12, tzinfo=dt.timezone.utc)
 
@@ -330,3 +330,80 @@ def campaign_pacing(ad_events: DataFrame, dim_campaign: DataFrame, as_of) -> Dat
         "campaign_id", "campaign_name", "status", "start_date", "end_date", "budget_usd",
         "spend_usd", ratio("spend_usd", "budget_usd").alias("budget_used"),
         ratio(passed, flight).alias("flight_elapsed"))
+
+
+def search_outcomes_daily(searches: DataFrame, playback: DataFrame, results_log: DataFrame,
+                          window_minutes: int = 30) -> DataFrame:
+    """What became of the searches of each date and query.
+
+    A search is ``played`` if its user plays the clicked title within the window,
+    ``clicked_only`` if there was a click and no such play; without a click the
+    latest logged answer tells whether there was nothing to click (``no_results``)
+    or the results were ``ignored``.  Searches without a known count are ``unknown``.
+
+    Time is cut into slots as long as the window, so the window of a search reaches
+    into one further slot.  The last play in its own slot and the first in the next
+    then decide, and each viewer, title and slot is a single row of the join, however
+    many plays it had.
+    """
+    width = window_minutes * 60 * 1_000_000
+    at = F.unix_micros("event_ts")
+    slot = at - F.pmod(at, F.lit(width))
+    no_time = F.lit(None).cast("bigint")
+    plays = (playback.filter((F.col("event_type") == "play") & F.col("content_id").isNotNull())
+             .select("user_id", F.col("content_id").alias("clicked_content_id"),
+                     F.inline(F.array(
+                         F.struct(slot.alias("slot"), at.alias("here"), no_time.alias("next")),
+                         F.struct((slot - width).alias("slot"), no_time.alias("here"), at.alias("next")))))
+             .groupBy("user_id", "clicked_content_id", "slot")
+             .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next")))
+    answer = F.max(F.struct("served_ts", "response_id", "result_count"))
+    answers = (results_log.select(clean_id("event_id").alias("event_id"), "served_ts", "response_id",
+                                  "result_count")
+               .filter(F.col("event_id").isNotNull())
+               .groupBy("event_id").agg(answer.alias("answer"))
+               .select("event_id", F.col("answer.result_count").alias("result_count")))
+
+    clicked = F.col("clicked_content_id").isNotNull()
+    in_window = F.coalesce((F.col("last_here") >= at) | (F.col("first_next") <= at + width), F.lit(False))
+    outcome = (F.when(clicked & in_window, "played").when(clicked, "clicked_only")
+               .when(F.col("result_count") == 0, "no_results").when(F.col("result_count") > 0, "ignored")
+               .otherwise("unknown"))
+    outcomes = ("played", "clicked_only", "no_results", "ignored", "unknown")
+    return (searches.withColumn("slot", slot)
+            .join(plays, ["user_id", "clicked_content_id", "slot"], "left")
+            .join(answers, "event_id", "left")
+            .select(F.col("event_date").alias("kpi_date"), "query", outcome.alias("outcome"))
+            .groupBy("kpi_date", "query")
+            .agg(F.count(F.lit(1)).alias("searches"),
+                 *[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes])
+            .withColumn("no_result_rate", ratio("no_results", F.col("searches") - F.col("unknown"))))
+
+
+def subscription_churn_cohorts(dim_subscription: DataFrame, as_of="2025-11-30") -> DataFrame:
+    """Cancellations of the subscriptions started in a month, by plan and month since.
+
+    Subscriptions shrink to counts per start month, plan and month of cancellation
+    first; all later steps see a few rows per cohort.
+    """
+    d = date_lit(as_of)
+    month = F.trunc("start_date", "month")
+    months_after = lambda date: ((F.year(date) - F.year("cohort_month")) * 12
+                                 + F.month(date) - F.month("cohort_month"))
+    ended = F.when(F.col("end_date") <= d, F.greatest("end_date", "start_date"))
+    counts = (dim_subscription.filter(F.col("start_date") <= d)
+              .select(month.alias("cohort_month"), "plan_name", F.trunc(ended, "month").alias("end_month"))
+              .groupBy("cohort_month", "plan_name", "end_month").agg(F.count(F.lit(1)).alias("n")))
+    ends = F.map_from_entries(F.collect_list(F.when(
+        F.col("end_month").isNotNull(), F.struct(months_after("end_month").alias("month_offset"), "n"))))
+    cohort = Window.partitionBy("cohort_month", "plan_name").orderBy("month_offset")
+    gone = F.sum("cancelled").over(cohort.rowsBetween(Window.unboundedPreceding, 0))
+    return (counts.groupBy("cohort_month", "plan_name")
+            .agg(F.sum("n").alias("cohort_size"), ends.alias("ends"))
+            .select("*", F.explode(F.sequence(F.lit(0), months_after(d))).alias("month_offset"))
+            .withColumn("cancelled", F.coalesce(F.try_element_at("ends", "month_offset"), F.lit(0).cast("bigint")))
+            .withColumn("gone", gone)
+            .withColumn("at_risk", F.col("cohort_size") - F.col("gone") + F.col("cancelled"))
+            .select("cohort_month", "plan_name", "month_offset", "cohort_size", "at_risk", "cancelled",
+                    ratio("cancelled", "at_risk").alias("churn_rate"),
+                    ratio(F.col("cohort_size") - F.col("gone"), "cohort_size").alias("retained_share")))

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions import as_date, date_lit
+from reelhouse.functions import as_date, date_lit, utc_date
 from reelhouse.operators import dimensions, facts, marts, views
 from reelhouse.operators.quality import quarantine_records, rule_counts, user_event_rules
 from reelhouse.plans.common import publish, store_quarantine
 from reelhouse.plans.layers import RUN_TS, Layers
+from reelhouse.sources.feeds import read_feed
 from reelhouse.sources.lake import new_lake, read_table, replace_partitions, table_path
 
 
@@ -132,9 +133,10 @@ def sessions_by_inactivity_gap(spark: SparkSession, root: str, gap_minutes: int
 
 def dim_date(spark: SparkSession, root: str, fiscal_start_month: int = 1,
              holidays: tuple[str, ...] = ()) -> DataFrame:
-    """Calendar spanning the event dates of the client events, with fiscal
+    """Calendar spanning the event dates of the valid client events, with fiscal
     periods and caller-supplied holidays, for joining on ``kpi_date``."""
-    return dimensions.dim_date(Layers.open(spark, root).events, "event_date", fiscal_start_month, holidays)
+    dates = Layers.open(spark, root).valid_events.select(utc_date("event_ts").alias("event_date"))
+    return dimensions.dim_date(dates, "event_date", fiscal_start_month, holidays)
 
 
 # --- marts (partitioned by kpi_date) -------------------------------------------------
@@ -224,6 +226,18 @@ def campaign_pacing(spark: SparkSession, root: str, as_of="2025-11-30") -> DataF
     return marts.campaign_pacing(layers.fact_ad_events, layers.dim_campaign, as_of)
 
 
+def search_outcomes_daily(spark: SparkSession, root: str, window_minutes: int = 30) -> DataFrame:
+    """Searches per date and query by what followed: a play, a click, or neither."""
+    layers = Layers.open(spark, root)
+    return marts.search_outcomes_daily(layers.fact_search, layers.fact_playback,
+                                       read_feed(spark, root, "search_results_raw"), window_minutes)
+
+
+def subscription_churn_cohorts(spark: SparkSession, root: str, as_of="2025-11-30") -> DataFrame:
+    """Monthly churn of the subscriptions started in the same month, per plan."""
+    return marts.subscription_churn_cohorts(Layers.open(spark, root).dim_subscription, as_of)
+
+
 # --- views ---------------------------------------------------------------------------
 
 def _view(spark: SparkSession, layers: Layers, name: str) -> DataFrame:

@@ -81,6 +81,15 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "social_signals_raw": SOCIAL_SIGNALS_RAW,
 }
 
+# The search service's log: one row per answer, joined to client searches by ``event_id``.
+SEARCH_RESULTS_RAW = _schema(
+    ("response_id", L), ("event_id", S), ("result_count", I), ("served_ts", TS),
+    ("ingestion_timestamp", TS),
+)
+
+# Logs that single marts read; they are not part of the daily build.
+LOG_SCHEMAS: dict[str, T.StructType] = {"search_results_raw": SEARCH_RESULTS_RAW}
+
 # The daily batch exports (everything but the event stream).
 BATCH_FEEDS = (
     "content_raw", "user_profile_raw", "subscription_raw", "campaign_raw",
@@ -98,4 +107,5 @@ def feed_path(root: str, feed: str) -> str:
 
 def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[feed]).format(fmt).load(feed_path(root, feed))
+    schema = FEED_SCHEMAS[feed] if feed in FEED_SCHEMAS else LOG_SCHEMAS[feed]
+    return spark.read.schema(schema).format(fmt).load(feed_path(root, feed))

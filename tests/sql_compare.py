@@ -9,13 +9,13 @@ import math
 import duckdb
 import pandas as pd
 
-from reelhouse.sources.feeds import FEED_SCHEMAS
+from reelhouse.sources.feeds import FEED_SCHEMAS, LOG_SCHEMAS
 
 
 def run_sql(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for feed in FEED_SCHEMAS:
+    for feed in [*FEED_SCHEMAS, *LOG_SCHEMAS]:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{root}/{feed}.parquet')")
     cur = con.execute(sql)
     records = cur.fetchall()
