@@ -5,7 +5,7 @@
     python -m reelhouse backfill --raw /data/raw --lake /lake --start 2025-11-20 --end 2025-11-25
     python -m reelhouse land    --raw /exports --bronze /lake/bronze
     python -m reelhouse stream  --landing /landing/events --lake /lake [--trigger "1 minute"]
-    python -m reelhouse report  top_content_by_engagement --raw /data/raw --out /reports/top
+    python -m reelhouse report  top_content_by_engagement --lake /lake --out /reports/top
 """
 
 from __future__ import annotations
@@ -66,7 +66,9 @@ def main(argv: list[str] | None = None) -> None:
 
     report = sub.add_parser("report", help="write one report or check as Parquet")
     report.add_argument("name")
-    report.add_argument("--raw", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", help="read the stored marts (reports only)")
+    source.add_argument("--raw", help="build what is needed from the raw feeds")
     report.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
@@ -90,8 +92,11 @@ def main(argv: list[str] | None = None) -> None:
             args.max_files_per_trigger, processing_time=args.trigger)
         query.awaitTermination()
     elif args.command == "report":
-        job = getattr(reports, args.name, None) or getattr(quality, args.name)
-        job(spark, args.raw).write.mode("overwrite").parquet(args.out)
+        job = getattr(reports, args.name, None)
+        if args.lake and job is None:
+            parser.error(f"{args.name} checks raw feeds; give --raw")
+        job = job or getattr(quality, args.name)
+        job(spark, refresh.StoredMarts(spark, args.lake) if args.lake else args.raw).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

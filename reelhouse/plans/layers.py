@@ -60,11 +60,14 @@ class Layers:
         self.as_of = as_of
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, **kwargs) -> Layers:
+    def open(cls, spark: SparkSession, root: str | Layers, **kwargs) -> Layers:
         """Layers over the raw feeds stored under ``root`` (``{root}/{feed}.parquet``).
 
-        A feed is only opened when a layer first needs it.
+        A feed is only opened when a layer first needs it.  Layers that are open
+        already, such as those of a stored lake, are returned as they are.
         """
+        if isinstance(root, Layers):
+            return root
         return cls(spark, RawFeeds(spark, root), **kwargs)
 
     def with_raw(self, **frames: DataFrame) -> Layers:

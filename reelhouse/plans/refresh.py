@@ -142,6 +142,18 @@ class StoredLayers(Layers):
         return self._read("gold", name)
 
 
+class StoredMarts(StoredLayers):
+    """A lake as reports read it: the marts too are those last stored, so a report's
+    date filter prunes their partitions."""
+
+    content_daily_kpis = property(lambda self: self.mart("content_daily_kpis"))
+    audience_daily_engagement = property(lambda self: self.mart("audience_daily_engagement"))
+    subscription_daily_summary = property(lambda self: self.mart("subscription_daily_summary"))
+    ad_daily_yield = property(lambda self: self.mart("ad_daily_yield"))
+    discovery_daily = property(lambda self: self.mart("discovery_daily"))
+    qoe_daily_summary = property(lambda self: self.mart("qoe_daily_summary"))
+
+
 # --- full build ------------------------------------------------------------------------
 
 def run_concurrently(writes: list[Callable[[], object]], workers: int = 4) -> list:
