@@ -35,12 +35,14 @@ def test_other_jobs_have_no_python_or_cartesian_nodes(spark, smallest, job):
     assert "CartesianProduct" not in text and "EvalPython" not in text
 
 
-def test_refresh_bounds_reach_the_event_scan(spark, smallest):
+def test_refresh_finds_the_ids_of_its_window_in_a_narrow_bounded_scan(spark, smallest):
+    # The bounds choose ids only: all copies of an event are read, whatever their dates.
     window = refresh.events_for_dates(Layers.open(spark, smallest), dt.date(2025, 11, 27),
                                       dt.date(2025, 11, 30))
     text = plan_text(window.fact_playback)
-    pushed = text[text.index("PushedFilters"):][:200]
-    assert "GreaterThanOrEqual(event_ts" in pushed and "LessThan(event_ts" in pushed
+    scans = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(event_ts" in scan and "LessThan(event_ts" in scan
+               and "ReadSchema: struct<session_id:string,event_ts:timestamp>" in scan for scan in scans)
 
 
 def test_stored_mart_reads_prune_partitions_and_columns(spark, smallest):
