@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions import as_date
-from reelhouse.operators import analyses, dashboards, views
+from reelhouse.operators import analyses, dashboards, related, views
 from reelhouse.plans.layers import Layers
 
 
@@ -75,6 +75,12 @@ def views_by_local_date(spark: SparkSession, root: str | Layers, tz: str = "Amer
     return analyses.views_by_local_date(Layers.open(spark, root).fact_playback, tz)
 
 
+def related_titles(spark: SparkSession, root: str | Layers, k: int = 10) -> DataFrame:
+    """For every title the ``k`` titles whose audiences overlap most with its own."""
+    layers = Layers.open(spark, root)
+    return related.related_titles(layers.fact_playback, layers.dim_content, k)
+
+
 def executive_cards(spark: SparkSession, root: str | Layers, as_of="2025-11-30") -> DataFrame:
     """One-row executive overview."""
     layers = Layers.open(spark, root, as_of=as_date(as_of))
