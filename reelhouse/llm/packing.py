@@ -38,6 +38,8 @@ PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 PLACES = ", sequence_id long, offset long, open boolean"
 #: Characters on whose classes all tokenizer libraries agree: Latin text and its punctuation.
 UNUSUAL = re.compile("[^\t\n\r -~¡-ɏ‐-‧]")
+SPACES = 10_000
+LONG_SPACE = re.compile(rf"\s{{{SPACES}}}")
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -45,26 +47,35 @@ class ByteTokenizer:
     """The ids that ``tokenizers`` gives for a byte-level BPE file, faster.
 
     The file's ids follow the order of its merges, so ``tiktoken`` gives the same
-    ids from the vocabulary alone.  Texts with special tokens or with characters
-    outside :data:`UNUSUAL`'s range go through ``tokenizers`` itself.
+    ids from the vocabulary alone.  Texts with special tokens, with characters
+    outside :data:`UNUSUAL`'s range or with very long white space, which ``tiktoken``
+    can't split, go through ``tokenizers`` itself.  With ``special_as_text`` the strings
+    of special tokens are text like any other.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, special_as_text: bool = False):
         import tiktoken
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(file)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.library.encode_special_tokens = special_as_text
+        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in printable}
         byte_of |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in byte_of.values())}
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in self.library.get_vocab(False).items()
-                 if token not in self.special}
+                 if token not in special}
+        self.special = [] if special_as_text else special
+        #: what each id stands for
+        self.token_bytes = [b""] * self.library.get_vocab_size()
+        for token, i in ranks.items():
+            self.token_bytes[i] = token
         self.fast = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        if UNUSUAL.search(text) or any(token in text for token in self.special):
+        if (UNUSUAL.search(text) or any(token in text for token in self.special)
+                or len(text) > SPACES and LONG_SPACE.search(text)):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.fast.encode_to_numpy(text)
 
