@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def uniform(*columns: Column | str, seed: int) -> Column:
     """A reproducible number strictly between 0 and 1 for each value of ``columns``."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52))

@@ -27,7 +27,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import WHITESPACE, WORD, read, stage, text_or_empty
+from reelhouse.llm.common import WHITESPACE, WORD, let, read, stage, text_or_empty
 from reelhouse.llm.text_quality import training_texts
 
 FEWEST_WORDS = 10
@@ -39,11 +39,6 @@ LEAST_PRECISION = 0.9  # share of poor texts among those that a rule rejects
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def repeated_words(text: Column, window: int = WINDOW) -> Column:
     """The number of words that lie in runs of ``window`` words found more than once in ``text``."""
     runs = F.regexp_extract_all(F.regexp_replace(text, WHITESPACE, " "),
@@ -61,9 +56,9 @@ def repeated_words(text: Column, window: int = WINDOW) -> Column:
     def count(runs: Column) -> Column:
         ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
         return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(
-            covered(F.sort_array(F.transform(_let(ordered, found_again), lambda run: run["at"]))))
+            covered(F.sort_array(F.transform(let(ordered, found_again), lambda run: run["at"]))))
 
-    return _let(runs, count)
+    return let(runs, count)
 
 
 def counts(text: Column) -> dict[str, Column]:
@@ -74,7 +69,7 @@ def counts(text: Column) -> dict[str, Column]:
         F.regexp_count(text, F.lit(WORD)),
         F.length(F.regexp_replace(text, WHITESPACE, "")),
         F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
-        _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         repeated_words(text)])}
 
 
@@ -196,8 +191,9 @@ def learn_from_documents(docs: DataFrame, labels: DataFrame) -> DecisionList:
     """Rules from a bounded number of labelled documents that pass the fixed limits."""
     texts = (training_texts(docs, labels, "quality")
              .select("text", F.col("label").cast("int").alias("label"), (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("prunes")))
-    rows = described(texts).filter(~fails_limits())
-    return learn(stage(rows.select("label", "prunes", *[c.alias(n) for n, c in statistics().items()]), "rule-training"))
+    # Stored before the filter, which Spark would otherwise apply to all texts ahead of the join with the labels.
+    rows = stage(described(texts), "rule-training").filter(~fails_limits())
+    return learn(rows.select("label", "prunes", *[c.alias(n) for n, c in statistics().items()]))
 
 
 def judge_texts(docs: DataFrame, rules: DecisionList, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

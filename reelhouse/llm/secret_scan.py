@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import read, text_or_empty
+from reelhouse.llm.common import let, read, text_or_empty
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
@@ -44,9 +44,12 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
     r"(?i)example|sample|placeholder|dummy|changeme|xxxx",
     r"(?i)0123456789|abcdefgh",  # alphabets and counting
-    r"^[/_-]*([A-Za-z]+|[0-9]{1,8})([/_=-]+([A-Za-z]+|[0-9]{1,8}))+[/_=-]*$",  # paths, slugs, dates
 )
 
+#: Paths, slugs and dates: parts of letters or of up to eight digits, with separators between them.
+PARTED, NOT_PARTED = r"[A-Za-z0-9][/_=-]+[A-Za-z0-9]", r"[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{9}|\+"
+PIECE = 512  # characters of a run, or matches of a text, that one step takes
+
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
@@ -61,57 +64,72 @@ def _spans(df: DataFrame, kind: str, rank: int, pattern: str, keep) -> DataFrame
     pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(
         F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("length"),
         F.coalesce(keep(match), F.lit(False)).alias("kept")))
-    walked = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
-        lambda done, piece: F.struct(
-            (done["at"] + piece["gap"] + piece["length"]).alias("at"),
-            F.when(piece["kept"], F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + piece["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                (done["at"] + piece["gap"] + piece["length"]).alias("end"),
-                F.lit(kind).alias("kind"))))).otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    moved = lambda spans, by: F.transform(spans, lambda s: F.struct(
+        (s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"), s["kind"].alias("kind")))
+    part = lambda some: F.aggregate(some, start, lambda done, piece: F.struct(
+        (done["at"] + piece["gap"] + piece["length"]).alias("at"),
+        F.when(piece["kept"], F.array_append(done["spans"], F.struct(
+            (done["at"] + piece["gap"]).alias("start"), F.lit(rank).alias("rank"),
+            (done["at"] + piece["gap"] + piece["length"]).alias("end"), F.lit(kind).alias("kind"))))
+        .otherwise(done["spans"]).alias("spans")))
+    # Spans are gathered by parts, since adding one to a long array copies the array.
+    walked = let(pieces, lambda pieces: F.aggregate(
+        F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(PIECE)), lambda at: part(F.slice(pieces, at, PIECE))),
+        start, lambda done, some: F.struct(
+            (done["at"] + some["at"]).alias("at"), F.concat(done["spans"], moved(some["spans"], done["at"])).alias("spans")),
+        lambda done: done["spans"]))
     return df.withColumn(kind, F.when(F.col("text").rlike(pattern), walked)
                          .otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
-def peak_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """The highest entropy, in bits, of any ``window`` neighbouring characters of ``run``.
+def peak_entropy(letters: Column, n_letters: int, window: int = WINDOW) -> Column:
+    """The highest entropy, in bits, of any ``window`` neighbouring ``letters``, numbers from 1 to ``n_letters``.
 
-    With n_c of a window's w characters equal to c, the entropy is
+    With n_c of a window's w letters equal to c, the entropy is
     log2(w) - sum(n_c * log2(n_c)) / w; a step changes two of the n_c.
     """
     share = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    letter = lambda at: F.instr(F.lit(alphabet), F.substring(run, at, F.lit(1)))
-
-    def step(state, at):
-        enters = letter(at)
-        leaves = F.when(at > window, letter(at - window)).otherwise(F.lit(0))
-        grown = F.element_at(state["counts"], enters)
-        before = F.when(leaves > 0, F.element_at(state["counts"], F.greatest(leaves, F.lit(1))))
-        change = F.when(leaves == enters, 0.0).otherwise(
+    leaving = F.concat(F.array_repeat(F.lit(0), window), letters)
+    steps = F.transform(letters, lambda enters, at: F.struct(
+        enters.alias("enters"), F.get(leaving, at).alias("leaves"), (at >= window - 1).alias("full")))
+
+    def step(state, one):
+        grown = F.element_at(state["counts"], one["enters"])
+        before = F.when(one["leaves"] > 0, F.element_at(state["counts"], F.greatest(one["leaves"], F.lit(1))))
+        total = state["total"] + F.when(one["leaves"] == one["enters"], 0.0).otherwise(
             F.get(share, grown + 1) - F.get(share, grown)
             + F.coalesce(F.get(share, before - 1) - F.get(share, before), F.lit(0.0)))
-        total = state["total"] + change
         return F.struct(
-            F.transform(state["counts"], lambda n, k: n + (k + 1 == enters).cast("int")
-                        - (k + 1 == leaves).cast("int")).alias("counts"),
+            F.transform(state["counts"], lambda n, k: n + (k + 1 == one["enters"]).cast("int")
+                        - (k + 1 == one["leaves"]).cast("int")).alias("counts"),
             total.alias("total"),
-            F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
-            .alias("least"))
+            F.when(one["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
+    start = F.struct(F.array_repeat(F.lit(0), n_letters).alias("counts"),
                      F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step,
-                       lambda state: math.log2(window) - state["least"] / window)
+    return F.aggregate(steps, start, step, lambda state: math.log2(window) - state["least"] / window)
+
+
+def reaches(run: Column, alphabet: str, bits: float, window: int = WINDOW) -> Column:
+    """Whether the entropy of some ``window`` neighbouring characters of ``run`` is ``bits`` or more.
+
+    Long runs are looked at in pieces that overlap by all but one character of a
+    window, and no further than the first that reaches the limit.
+    """
+    letters = F.transform(F.split(run, ""), lambda letter: F.instr(F.lit(alphabet), letter))
+    return let(letters, lambda letters: F.exists(
+        F.sequence(F.lit(1), F.greatest(F.size(letters) - window + 1, F.lit(1)), F.lit(PIECE)),
+        lambda at: let(F.slice(letters, at, PIECE + window - 1), lambda piece: peak_entropy(piece, len(alphabet), window)) >= bits))
 
 
 def _random_looking(run: Column) -> Column:
     verdict = F.lit(False)
     for fits, alphabet, bits in reversed(CLASSES.values()):
-        judged = peak_entropy(run, alphabet) >= bits if bits < math.inf else F.lit(False)
+        judged = reaches(run, alphabet, bits) if bits < math.inf else F.lit(False)
         verdict = F.when(run.rlike(fits), judged).otherwise(verdict)
-    allowed = reduce(Column.__or__, [run.rlike(pattern) for pattern in ALLOWED])
+    allowed = reduce(Column.__or__, [run.rlike(pattern) for pattern in ALLOWED],
+                     run.rlike(PARTED) & ~run.rlike(NOT_PARTED))
     return F.when(allowed, False).otherwise(verdict)
 
 
