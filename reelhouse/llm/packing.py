@@ -7,7 +7,7 @@ bounds from dual feasible functions tell how many sequences a group needs at lea
 A group that needs more than its bound, rounded up, is dealt anew with other such
 groups.  Of a group that meets it, only the emptiest sequences are opened again, as
 many as hold the space that the bound leaves; the rest of its packing stands.  This
-ends when what is left fits into one group, or after ``ROUNDS``.
+ends when what is left fits into one group, or when a round saves no sequence.
 
 Null texts count as empty and consist of the separator.  Repeated rows are packed as
 often as they occur, extra columns ignored; an empty table gives no sequences.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,6 @@ TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 2048
 SEPARATOR = 0
 GROUP = 50_000  # pieces packed together
-ROUNDS = 4
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 PLACES = ", sequence_id long, offset long, open boolean"
@@ -86,21 +85,22 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_file = file.read()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for at, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.append(tokenizer.ids(text), SEPARATOR).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes()))
-                         for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": batch["doc_id"].dtype}) if len(out) else out
+                rows += [(at, n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            found = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(found[0])), "piece": pa.array(found[1], pa.int32()),
+                "start": pa.array(found[2]), "length": pa.array(found[3]), "ids_crc32": pa.array(found[4])})
 
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInPandas(cut, PIECES.format(id=texts.schema["doc_id"].dataType.simpleString()))
+    return texts.mapInArrow(cut, PIECES.format(id=texts.schema["doc_id"].dataType.simpleString()))
 
 
 def least_sequences(counts: np.ndarray, capacity: int) -> float:
@@ -153,8 +153,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each in a sequence."""
     kind = pieces.schema["doc_id"].dataType.simpleString()
 
-    def pack_group(frame: pd.DataFrame) -> pd.DataFrame:
-        lengths = frame["length"].to_numpy()
+    def pack_group(pieces: pa.Table) -> pa.Table:
+        lengths, rows = pieces.column("length").to_numpy(), pieces.column("row").to_numpy()
         sequence, offset, space = best_fit_decreasing(lengths, capacity)
         bound = least_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
         gap = len(space) - bound
@@ -163,23 +163,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
             emptiest = np.argsort(-space, kind="stable")
             opened[emptiest[:np.searchsorted(np.cumsum(space[emptiest]), gap * capacity - 1e-6) + 1]] = True
         first = np.full(len(space), np.iinfo(np.int64).max)
-        np.minimum.at(first, sequence, frame["row"].to_numpy())
-        return frame.drop(columns="group").assign(
-            sequence_id=first[sequence], offset=offset, open=opened[sequence])
+        np.minimum.at(first, sequence, rows)
+        return (pieces.drop_columns("group").append_column("sequence_id", pa.array(first[sequence]))
+                .append_column("offset", pa.array(offset)).append_column("open", pa.array(opened[sequence])))
 
     waiting = stage(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     schema = f"{PIECES.format(id=kind)}, row long{PLACES}"
-    done = []
-    for turn in range(1, ROUNDS + 1):
+    n_sequences = lambda packed: packed.filter("offset = 0").count()
+    done, turn, last = [], 0, None
+    while True:
+        turn += 1
         groups = max(1, -(-waiting.count() // group))
         packed = stage(waiting.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(groups)))
-                       .groupBy("group").applyInPandas(pack_group, schema), "packed")
-        if groups == 1 or turn == ROUNDS:
-            done.append(packed)
-            break
+                       .groupBy("group").applyInArrow(pack_group, schema), "packed")
+        if groups == 1 or last is not None and n_sequences(packed) >= n_sequences(last):
+            done.append(packed if groups == 1 else last)
+            return reduce(DataFrame.unionByName, done).drop("row", "open")
         done.append(packed.filter(~F.col("open")))
-        waiting = packed.filter("open").drop("sequence_id", "offset", "open")
-    return reduce(DataFrame.unionByName, done).drop("row", "open")
+        last = packed.filter("open")
+        waiting = last.drop("sequence_id", "offset", "open")
 
 
 def packed_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

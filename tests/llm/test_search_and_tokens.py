@@ -86,7 +86,7 @@ def test_pieces_hold_the_ids_of_the_library(spark):
 
 
 @pytest.mark.parametrize("group", [40, 50_000])
-def test_sequences_are_full_and_gapless(spark, monkeypatch, group):
+def test_sequences_are_full_and_gapless(spark, group):
     lengths = np.random.default_rng(5).integers(1, 65, 700).tolist()
     pieces = spark.createDataFrame([(i % 600, 0, 0, n, 0) for i, n in enumerate(lengths)],
                                    "doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -104,8 +104,13 @@ def test_sequences_are_full_and_gapless(spark, monkeypatch, group):
     if group == 50_000:
         assert len(sequences) <= np.ceil(bound) + 1
     else:  # groups far too small to pack well alone gain from exchanging pieces
-        monkeypatch.setattr(packing, "ROUNDS", 1)
-        assert len(sequences) < packing.pack(pieces, 64, group).select("sequence_id").distinct().count()
+        alone = [packing.best_fit_decreasing(np.array(lengths[at::18]), 64)[2] for at in range(18)]
+        assert len(sequences) < sum(map(len, alone))
+
+
+def test_large_ids_keep_their_digits_beside_null_ids(spark):
+    docs = documents(spark, ["a b", "c"], [2 ** 62 + 1, None])
+    assert {r.doc_id for r in packing.packed_documents(docs).collect()} == {2 ** 62 + 1, None}
 
 
 def test_bound_counts_pieces_that_cannot_share():
