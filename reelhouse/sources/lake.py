@@ -114,7 +114,7 @@ def replace_run(spark: SparkSession, df: DataFrame, path: str, run_ts: dt.dateti
     run = run_ts.astimezone(dt.timezone.utc).strftime("at-%Y%m%dT%H%M%S")
     (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
-    stored = spark.read.schema(df.schema.add(RUN, "string")).parquet(path)
+    stored = spark.read.schema(T.StructType([*df.schema.fields, T.StructField(RUN, T.StringType())])).parquet(path)
     return stored.filter(F.col(RUN) == run).select(*df.columns)
 
 
