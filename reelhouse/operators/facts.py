@@ -66,6 +66,12 @@ def standardize_events(valid_events: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of deduplicated events, which the lake stores under ``silver/events``.
+EVENT_COLUMNS = ["event_id", "user_id", "session_id", "content_id", "event_type", "event_ts", "watch_time_sec",
+                 "query", "clicked_content_id", "error_code", *ATTRIBUTES, "props", "ingestion_timestamp",
+                 "source_file", "event_date"]
+
+
 def dedup_events(std_events: DataFrame) -> DataFrame:
     """One row per event: same ``event_id``, or same compound key when the id is
     missing.  The latest delivery (then the greatest source file) survives.

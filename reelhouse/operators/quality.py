@@ -8,6 +8,7 @@ listing every rule they break, in rule order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,16 @@ def ad_event_rules() -> list[Rule]:
     ]
 
 
+def accept_unknown_watch_time(user_events_raw: DataFrame, unknown_values: Sequence[str] = ("n/a",)) -> DataFrame:
+    """Client events with watch times that mean "unknown" as NULL, which the rules accept.
+
+    Values are compared trimmed and without regard to case.
+    """
+    sent = F.col("watch_time_sec")
+    unknown = F.lower(F.trim(sent)).isin([value.strip().lower() for value in unknown_values])
+    return user_events_raw.withColumn("watch_time_sec", F.when(~F.coalesce(unknown, F.lit(False)), sent))
+
+
 def with_reasons(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add ``reasons``: the names of every failed rule, in rule order."""
     return df.withColumn(

@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions import as_date
+from reelhouse.functions import as_date, date_lit
 from reelhouse.operators import views
-from reelhouse.plans import refresh
+from reelhouse.plans import arrivals, refresh
 from reelhouse.plans.layers import RUN_TS, Layers
 from reelhouse.sources.ingest import land_batch_feeds as land_exports
 from reelhouse.sources.lake import new_lake, table_path
-from reelhouse.streaming.events import land_available_events, landed_events
+from reelhouse.streaming.events import land_available_events
 
 
 def build_gold_marts(spark: SparkSession, root: str, lake: str | None = None, run_ts=RUN_TS,
@@ -92,11 +92,22 @@ def land_batch_feeds(spark: SparkSession, root: str, bronze: str | None = None,
 def hourly_job(spark: SparkSession, landing_dir: str, exports_root: str, lake: str,
                as_of="2025-11-30", days: int = 3, max_files_per_trigger: int = 100,
                run_ts=RUN_TS) -> DataFrame:
-    """Hourly job: land new event files, then refresh the facts' trailing window
-    and the marts' last ``days`` days.  Returns the refreshed content mart rows."""
+    """Hourly job: land new event files, merge their events into the facts and refresh the marts.
+
+    Of the client events only newly landed files are read.  The facts from daily exports
+    are rebuilt for the last ``days`` days.  Marts are recomputed for these days and for
+    all others whose facts changed.  Returns the last days of the content mart.
+    """
     raw_dir = table_path(lake, "bronze", "user_events_raw")
     checkpoint = table_path(lake, "_checkpoints", "user_events_raw")
     land_available_events(spark, landing_dir, raw_dir, checkpoint, max_files_per_trigger)
-    layers = Layers.open(spark, exports_root, run_ts=run_ts).with_raw(
-        user_events_raw=landed_events(spark, raw_dir))
-    return refresh.hourly_refresh(spark, layers, lake, as_of, days, run_ts)
+    exports = Layers.open(spark, exports_root, run_ts=run_ts)
+    end = as_date(as_of)
+    start = end - dt.timedelta(days=days)
+    changed = arrivals.merge_landed(spark, raw_dir, lake, run_ts)
+    refresh.refresh_dimensions(spark, exports, lake)
+    refresh.refresh_batch_facts(spark, exports, lake, start, end)
+    refresh.refresh_marts(spark, lake, start, end, end, run_ts)
+    arrivals.refresh_marts_of(spark, lake, [d for d in changed if not start <= d <= end], end, run_ts)
+    return refresh.StoredLayers(spark, lake).mart("content_daily_kpis").filter(
+        F.col("kpi_date").between(date_lit(start), date_lit(end)))

@@ -19,12 +19,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import as_date, clean_id, date_lit, ts_lit, utc_date
 from reelhouse.operators import dimensions, marts, views
 from reelhouse.operators.facts import (
+    COMPOUND_EVENT_KEY,
     FACT_AD_EVENTS_COLUMNS,
     FACT_PAYMENTS_COLUMNS,
     FACT_PLAYBACK_COLUMNS,
@@ -35,7 +36,7 @@ from reelhouse.operators.facts import (
 )
 from reelhouse.operators.quality import PLAYBACK_TYPES
 from reelhouse.operators.checks import union_all
-from reelhouse.plans.common import store_quarantine
+from reelhouse.plans.common import EVENT_FEEDS, store_quarantine
 from reelhouse.plans.layers import DIMENSIONS, FACTS, MARTS, RUN_TS, Layers
 from reelhouse.sources.lake import (
     overwrite_table,
@@ -154,6 +155,26 @@ class StoredMarts(StoredLayers):
     qoe_daily_summary = property(lambda self: self.mart("qoe_daily_summary"))
 
 
+# --- where stored events lie ---------------------------------------------------------------
+
+def event_key() -> Column:
+    """A number for each event: of its id, or of its compound key where it has none."""
+    return F.when(F.col("event_id").isNotNull(), F.xxhash64("event_id")).otherwise(
+        F.xxhash64(F.lit("no id"), *COMPOUND_EVENT_KEY))
+
+
+def session_key() -> Column:
+    return F.when(F.col("session_id").isNotNull(), F.xxhash64("session_id"))
+
+
+def event_index(events: DataFrame) -> DataFrame:
+    """The date of every stored event and of the events of every session, in 16 bytes an event.
+
+    Jobs that add events look up here which dates they touch.
+    """
+    return events.select(event_key().alias("event"), session_key().alias("session"), "event_date")
+
+
 # --- full build ------------------------------------------------------------------------
 
 def run_concurrently(writes: list[Callable[[], object]], workers: int = 4) -> list:
@@ -202,7 +223,9 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
     layers = layers.with_events(read_table(spark, events_path, layers.events.columns))
     run_concurrently([partial(overwrite_table, getattr(layers, name),
                               table_path(lake, "silver", name), [date_col])
-                      for name, date_col in FACTS.items()])
+                      for name, date_col in FACTS.items()]
+                     + [partial(overwrite_table, event_index(layers.events),
+                                table_path(lake, "silver", "event_index"), ["event_date"])])
     for name in FACTS:
         count("silver", name, read_table(spark, table_path(lake, "silver", name)))
 
@@ -273,23 +296,33 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
     window = window.with_events(stage_columns(spark, window.events, "window-events"))
     refresh_dimensions(spark, layers, lake)
     refresh_quarantine(spark, layers, lake, start)
-    _merge_attribute_dims(spark, window, lake)
+    merge_attribute_dims(spark, window, lake)
     frames = {name: getattr(window, name) for name in names}
     writes = [partial(replace_partitions, spark, df, table_path(lake, "silver", name),
                       FACTS[name], start, end) for name, df in frames.items()]
     # The stored deduplicated events follow the same window.
     writes.append(partial(replace_partitions, spark, window.events,
                           table_path(lake, "silver", "events"), "event_date", start, end))
+    writes.append(partial(replace_partitions, spark, event_index(window.events),
+                          table_path(lake, "silver", "event_index"), "event_date", start, end))
     results = run_concurrently(writes)
     return dict(zip(frames, results))
 
 
+def refresh_batch_facts(spark: SparkSession, layers: Layers, lake: str, start, end) -> None:
+    """Rebuild the ``[start, end]`` partitions of the facts that come from daily exports."""
+    window = events_for_dates(layers, start, end)
+    run_concurrently([partial(replace_partitions, spark, getattr(window, name), table_path(lake, "silver", name),
+                              date_col, start, end)
+                      for name, date_col in FACTS.items() if name not in EVENT_FACTS])
+
+
 def refresh_quarantine(spark: SparkSession, layers: Layers, lake: str, since) -> None:
     """Store the rejected rows that arrived from ``since`` on, replacing those stored before."""
     recent = layers.with_raw(**{feed: layers.raw[feed].filter(
         F.col("ingestion_timestamp") >= ts_lit(_midnight(as_date(since))))
-        for feed in ("user_events_raw", "ad_events_raw")})
-    store_quarantine(recent.quarantine_events, lake)
+        for feed in EVENT_FEEDS})
+    store_quarantine(recent.quarantine_events, lake, as_date(since))
 
 
 def refresh_dimensions(spark: SparkSession, layers: Layers, lake: str) -> None:
@@ -301,7 +334,7 @@ def refresh_dimensions(spark: SparkSession, layers: Layers, lake: str) -> None:
                       for name, df in frames.items()])
 
 
-def _merge_attribute_dims(spark: SparkSession, window: Layers, lake: str) -> None:
+def merge_attribute_dims(spark: SparkSession, window: Layers, lake: str) -> None:
     for name, key in (("dim_geo", "geo_key"), ("dim_device", "device_key"),
                       ("dim_platform", "platform_key")):
         path = table_path(lake, "silver", name)
@@ -480,7 +513,7 @@ def replay_props(layers: Layers) -> DataFrame:
                     F.col("p.cdn_node").alias("cdn_node")))
 
 
-def _date_runs(dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+def date_runs(dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
     """Consecutive runs of sorted dates as (first, last) pairs."""
     runs: list[tuple[dt.date, dt.date]] = []
     for d in dates:
@@ -497,7 +530,7 @@ def replay_drift(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS,
     affected dates from the stored raw payloads.  Returns the affected dates
     (at most one per calendar day, so they are gathered on the driver)."""
     dates = sorted(r[0] for r in drifted_dates(layers.valid_events, known_keys).collect())
-    for start, end in _date_runs(dates):
+    for start, end in date_runs(dates):
         backfill(spark, layers, lake, start, end, run_ts=run_ts)
     return dates
 

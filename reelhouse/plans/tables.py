@@ -75,7 +75,7 @@ def quarantine_user_events(spark: SparkSession, root: str, lake: str | None = No
                          run_ts)
     publish(spark, counts, "dq_metrics", "quality", lake=lake, run_ts=run_ts)
     records = quarantine_records(layers.rejected_events, "user_events_raw", "event_id")
-    return store_quarantine(records, lake).filter("source_table = 'user_events_raw'")
+    return store_quarantine(records, lake, feeds=["user_events_raw"]).filter("source_table = 'user_events_raw'")
 
 
 # --- facts (partitioned by their date) -----------------------------------------------
@@ -110,7 +110,7 @@ def fact_ad_events(spark: SparkSession, root: str, lake: str | None = None) -> D
     lake = lake or new_lake(spark, "fact_ad_events")
     layers = Layers.open(spark, root)
     _, rejected = facts.split_ad_events(layers.raw["ad_events_raw"])
-    store_quarantine(quarantine_records(rejected, "ad_events_raw", "ad_event_id"), lake)
+    store_quarantine(quarantine_records(rejected, "ad_events_raw", "ad_event_id"), lake, feeds=["ad_events_raw"])
     return publish(spark, layers.fact_ad_events, "fact_ad_events", "silver",
                    partition_by=["event_date"], lake=lake)
 

@@ -77,10 +77,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if partition_by:
-        _keep_schema(df, path, partition_by)
+        keep_schema(df, path, partition_by)
 
 
-def _keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add a partition without rows, so that a table that got none can be read back."""
     columns = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
     folder = "/".join(f"{c}={'0001-01-01' if df.schema[c].dataType == T.DateType() else 'none'}"
@@ -94,7 +94,7 @@ def replace_written_partitions(df: DataFrame, path: str, partition_by: Sequence[
     """Replace the partitions that ``df`` has rows for and leave the others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    _keep_schema(df, path, partition_by)
+    keep_schema(df, path, partition_by)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -106,12 +106,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 RUN = "run"
 
 
-def replace_run(spark: SparkSession, df: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
+def replace_run(spark: SparkSession, df: DataFrame, path: str, run_ts: dt.datetime, job: str = "") -> DataFrame:
     """Store ``df`` as the rows of the run at ``run_ts`` and return them from the table.
 
-    Each run has a partition of its own; running it again replaces what it stored.
+    Each run has a partition of its own; running it again replaces what it stored.  Jobs
+    that share a table are told apart by ``job``.
     """
-    run = run_ts.astimezone(dt.timezone.utc).strftime("at-%Y%m%dT%H%M%S")
+    run = run_ts.astimezone(dt.timezone.utc).strftime("at-%Y%m%dT%H%M%S") + job
     (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
     stored = spark.read.schema(T.StructType([*df.schema.fields, T.StructField(RUN, T.StringType())])).parquet(path)
@@ -157,17 +158,26 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, date_col:
     re-running with the same input gives the same table.  Returns the dates
     that were emptied.
     """
-    window = df.filter(F.col(date_col).between(date_lit(start), date_lit(end)))
+    return replace_dates(spark, df.filter(F.col(date_col).between(date_lit(start), date_lit(end))), path,
+                         date_col, _dates(start, end))
+
+
+def replace_dates(spark: SparkSession, df: DataFrame, path: str, date_col: str,
+                  dates: Sequence[dt.date]) -> list[dt.date]:
+    """Replace exactly the partitions of ``dates`` with ``df``, which has rows of no other date.
+
+    Returns the dates that were emptied.
+    """
     # The dates written are observed during the write itself (at most one
-    # value per day of the range), so the data is computed only once.
+    # value per date), so the data is computed only once.
     written = Observation()
-    (window.observe(written, F.collect_set(date_col).alias("dates"))
+    (df.observe(written, F.collect_set(date_col).alias("dates"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
     present = set(written.get["dates"])
-    emptied = [d for d in _dates(start, end) if d not in present]
+    emptied = [d for d in dates if d not in present]
     if emptied:
-        empty = window.limit(0).drop(date_col)
+        empty = df.limit(0).drop(date_col)
         for d in emptied:
             (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .parquet(f"{path.rstrip('/')}/{date_col}={d.isoformat()}"))

@@ -199,5 +199,5 @@ def test_an_unreadable_dimension_raises_and_stays(spark, smallest):
     path = table_path(lake, "silver", "dim_geo")
     spark.createDataFrame([("not a dimension",)], "other string").write.parquet(path)
     with pytest.raises(AnalysisException):
-        refresh._merge_attribute_dims(spark, Layers.open(spark, smallest), lake)
+        refresh.merge_attribute_dims(spark, Layers.open(spark, smallest), lake)
     assert spark.read.parquet(path).columns == ["other"]
