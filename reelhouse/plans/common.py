@@ -57,7 +57,8 @@ def store_quarantine(rejected: DataFrame, lake: str, since: dt.date | None = Non
     for feed in feeds:
         dates = []
         if stored is not None:
-            there = stored.filter((F.col("source_table") == feed) & (F.col("arrival_date") >= (since or dt.date.min)))
+            there = stored.filter(F.col("source_table") == feed)
+            there = there.filter(F.col("arrival_date") >= since) if since else there
             dates = [row[0] for row in there.select("arrival_date").distinct().collect()]  # one per calendar day
         replace_dates(spark, rows.filter(F.col("source_table") == feed).drop("source_table"),
                       f"{path}/source_table={feed}", "arrival_date", dates)

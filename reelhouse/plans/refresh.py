@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import as_date, clean_id, date_lit, ts_lit, utc_date
 from reelhouse.operators import dimensions, marts, views
 from reelhouse.operators.facts import (
+    ATTRIBUTES,
     COMPOUND_EVENT_KEY,
     FACT_AD_EVENTS_COLUMNS,
     FACT_PAYMENTS_COLUMNS,
@@ -65,6 +66,11 @@ MART_GRAIN = {
 EVENT_FACTS = ("fact_playback", "fact_sessions", "fact_search", "fact_qoe")
 
 
+#: Dimensions of the combinations of client attributes seen in valid events.
+ATTRIBUTE_DIMENSIONS = {"dim_geo": dimensions.dim_geo, "dim_device": dimensions.dim_device,
+                        "dim_platform": dimensions.dim_platform}
+
+
 class StoredLayers(Layers):
     """Layers whose dimensions and facts are read from a lake instead of raw feeds."""
 
@@ -197,46 +203,36 @@ def build_lake(spark: SparkSession, layers: Layers, lake: str, run_ts=RUN_TS) ->
     starts from stored data.  Tables of one layer are written concurrently.
     Rejected rows are stored by arrival date.  Row counts of every table read and
     written are stored in ``ops/run_row_counts`` and returned; a repeated run
-    replaces its own.
+    replaces its own.  Written tables are counted during the write.
     """
-    counts: list[DataFrame] = []
-
-    def count(layer: str, name: str, df: DataFrame) -> None:
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                              "row_count"))
-
-    for name, df in layers.raw.items():
-        count("raw", name, df)
-    quarantine = layers.quarantine_events
-    events_path = table_path(lake, "silver", "events")
-    quarantine_path = table_path(lake, "quality", "quarantine_events")
-    first = [partial(store_quarantine, quarantine, lake),
-             partial(overwrite_table, layers.events, events_path, ["event_date"])]
-    first += [partial(overwrite_table, getattr(layers, name), table_path(lake, "silver", name))
-              for name in DIMENSIONS]
-    run_concurrently(first)
-    count("quarantine", "quarantine_events", read_table(spark, quarantine_path))
-    for name in DIMENSIONS:
-        count("silver", name, read_table(spark, table_path(lake, "silver", name)))
-
-    layers = layers.with_events(read_table(spark, events_path, layers.events.columns))
-    run_concurrently([partial(overwrite_table, getattr(layers, name),
-                              table_path(lake, "silver", name), [date_col])
-                      for name, date_col in FACTS.items()]
-                     + [partial(overwrite_table, event_index(layers.events),
-                                table_path(lake, "silver", "event_index"), ["event_date"])])
-    for name in FACTS:
-        count("silver", name, read_table(spark, table_path(lake, "silver", name)))
-
+    counts: list[tuple[str, str, int]] = []
+
+    def build(writes: dict[tuple[str, str], Callable[[], int]]) -> None:
+        """Write independent tables together; those without a layer aren't reported."""
+        rows = run_concurrently(list(writes.values()), workers=6)
+        counts.extend((layer, name, n) for (layer, name), n in zip(writes, rows) if layer)
+
+    silver, gold = partial(table_path, lake, "silver"), partial(table_path, lake, "gold")
+    shared: list[DataFrame] = []  # the attributes of all events, for three dimensions
+    build({("", "events"): partial(overwrite_table, layers.events, silver("events"), ["event_date"]),
+           ("", "attributes"): lambda: shared.append(stage_columns(
+               spark, layers.valid_events.select(*ATTRIBUTES).distinct(), "attributes")),
+           ("quarantine", "quarantine_events"): lambda: store_quarantine(layers.quarantine_events, lake).count()}
+          | {("silver", name): partial(overwrite_table, getattr(layers, name), silver(name))
+             for name in DIMENSIONS if name not in ATTRIBUTE_DIMENSIONS}
+          | {("raw", name): df.count for name, df in layers.raw.items()})
+
+    layers = layers.with_events(read_table(spark, silver("events"), layers.events.columns))
+    build({("silver", name): partial(overwrite_table, getattr(layers, name), silver(name), [date_col])
+           for name, date_col in FACTS.items()}
+          | {("silver", name): partial(overwrite_table, derive(shared[0]), silver(name))
+             for name, derive in ATTRIBUTE_DIMENSIONS.items()}
+          | {("", "event_index"): partial(overwrite_table, event_index(layers.events), silver("event_index"), ["event_date"])})
     stored = StoredLayers(spark, lake, run_ts, layers.as_of)
-    run_concurrently([partial(overwrite_table, getattr(stored, name),
-                              table_path(lake, "gold", name), [MART_DATE]) for name in MARTS])
-    for name in MARTS:
-        count("gold", name, read_table(spark, table_path(lake, "gold", name)))
+    build({("gold", name): partial(overwrite_table, getattr(stored, name), gold(name), [MART_DATE]) for name in MARTS})
 
-    run = union_all(counts).select(ts_lit(run_ts).alias("run_ts"), "layer", "table_name",
-                                   F.col("row_count").cast("bigint"))
+    run = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint").select(
+        ts_lit(run_ts).alias("run_ts"), "*")
     return replace_run(spark, run, table_path(lake, "ops", "run_row_counts"), run_ts)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import as_date, date_lit, utc_date
-from reelhouse.operators import dimensions, facts, marts, views
+from reelhouse.operators import audience_value, dimensions, facts, marts, views
 from reelhouse.operators.quality import quarantine_records, rule_counts, user_event_rules
 from reelhouse.plans.common import publish, store_quarantine
 from reelhouse.plans.layers import RUN_TS, Layers
@@ -238,6 +238,23 @@ def subscription_churn_cohorts(spark: SparkSession, root: str, as_of="2025-11-30
     return marts.subscription_churn_cohorts(Layers.open(spark, root).dim_subscription, as_of)
 
 
+def viewer_value(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and ad revenue of every viewer in US dollars."""
+    layers = Layers.open(spark, root)
+    return audience_value.viewer_value(layers.fact_payments, layers.fact_ad_events, layers.dim_user,
+                                       read_feed(spark, root, "fx_rates_raw"))
+
+
+def campaign_reach_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many viewers each campaign reached, by how often they saw it."""
+    return audience_value.campaign_reach_frequency(Layers.open(spark, root).fact_ad_events)
+
+
+def peak_concurrent_streams(spark: SparkSession, root: str) -> DataFrame:
+    """The most streams open at the same moment, per date and title."""
+    return audience_value.peak_concurrent_streams(Layers.open(spark, root).fact_playback)
+
+
 # --- views ---------------------------------------------------------------------------
 
 def _view(spark: SparkSession, layers: Layers, name: str) -> DataFrame:

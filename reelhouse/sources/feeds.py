@@ -87,8 +87,13 @@ SEARCH_RESULTS_RAW = _schema(
     ("ingestion_timestamp", TS),
 )
 
-# Logs that single marts read; they are not part of the daily build.
-LOG_SCHEMAS: dict[str, T.StructType] = {"search_results_raw": SEARCH_RESULTS_RAW}
+# Exchange rates: US dollars per unit, one row per currency and working day, some published again.
+FX_RATES_RAW = _schema(
+    ("currency", S), ("rate_date", D), ("usd_per_unit", T.DecimalType(18, 8)), ("ingestion_timestamp", TS),
+)
+
+# Logs and lists that single marts read; they are not part of the daily build.
+LOG_SCHEMAS: dict[str, T.StructType] = {"search_results_raw": SEARCH_RESULTS_RAW, "fx_rates_raw": FX_RATES_RAW}
 
 # The daily batch exports (everything but the event stream).
 BATCH_FEEDS = (

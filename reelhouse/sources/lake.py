@@ -70,14 +70,17 @@ def table_path(lake: str, layer: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{layer}/{name}"
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a whole table; returns the number of its rows, counted as they are written."""
+    written = Observation()
+    writer = (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if partition_by:
         keep_schema(df, path, partition_by)
+    return written.get["rows"]
 
 
 def keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
