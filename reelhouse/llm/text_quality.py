@@ -119,8 +119,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int
 
 def train_on_documents(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     texts = training_texts(docs, labels, "quality")
-    return train(stage(texts.select("label", *[c.alias(n) for n, c in statistics(F.col("text")).items()])
-                       .coalesce(4), "quality-training"))
+    described = texts.select("label", *[c.alias(n) for n, c in statistics(F.col("text")).items()])
+    return train(stage(described, "quality-training").coalesce(4))  # few rows by now
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, id_col: str = "doc_id",
