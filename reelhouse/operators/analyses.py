@@ -6,11 +6,15 @@ Ties in every top-k are broken on the key so results are deterministic.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import date_lit, local_date, ratio
 from reelhouse.operators.marts import rpm
+from reelhouse.sources.lake import stage_columns
 
 
 def trailing(col: str, as_of, days: int) -> Column:
@@ -96,18 +100,48 @@ def user_watch_time(sessions: DataFrame, as_of="2025-11-30", days: int = 30) ->
             .agg(F.sum("total_watch_time_sec").cast("bigint").alias("wt")))
 
 
+SLICES = 1024  # that a range of values is counted in at once
+
+
+def exact_percentile(rows: DataFrame, column: str, p: float) -> int | None:
+    """The smallest value of a whole-number column with at least ``p`` of all values at or below it.
+
+    Values are counted in ``SLICES`` equal ranges, then those of the range in which the
+    share is reached, until a range holds one value.  So nothing is sorted, each pass
+    returns at most ``SLICES`` counts, and seven passes narrow down any 64-bit range.  NULLs are left
+    out; without values the result is None.
+    """
+    values = stage_columns(rows.sparkSession, rows.select(F.col(column).alias("v")).dropna(), "percentile")
+    low, high, n = values.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    wanted = max(1, math.ceil(Decimal(str(p)) * n))
+    while n and low < high:
+        width = -(-(high - low + 1) // SLICES)
+        number = F.expr(f"cast((cast(v as decimal(20, 0)) - {low}) div {width} as int)")
+        counts = values.filter(F.col("v").between(low, high)).groupBy(number.alias("slice")).count().orderBy("slice")
+        for found, count in counts.collect():
+            if count >= wanted:
+                low, high = low + found * width, min(high, low + (found + 1) * width - 1)
+                break
+            wanted -= count
+    return low
+
+
 def power_users(sessions: DataFrame, as_of="2025-11-30", days: int = 30, p: float = 0.99,
-                accuracy: int = 10000) -> DataFrame:
-    """Users whose watch time reaches the approximate ``p`` percentile; ties kept.
+                accuracy: int = 10000, exact: bool = False) -> DataFrame:
+    """Users whose watch time reaches the ``p`` percentile across users; ties kept.
 
-    The cutoff comes from a mergeable quantile sketch over all users (partial
-    sketches per task, merged once) and enters the filter as a scalar
+    By default the cutoff is approximate.  It comes from a mergeable quantile sketch over
+    all users (partial sketches per task, merged once) and enters the filter as a scalar
     subquery: one value, no join and nothing collected by the caller.
     ``accuracy`` bounds the rank error of the cutoff to about ``1 / accuracy``
-    of the users.
+    of the users.  ``exact`` takes the true cutoff instead, in a few passes over the sums.
     """
     watch = user_watch_time(sessions, as_of, days)
-    cutoff = watch.agg(F.percentile_approx("wt", p, accuracy)).scalar()
+    if exact:
+        watch = stage_columns(sessions.sparkSession, watch, "watch-time")
+        cutoff = F.lit(exact_percentile(watch, "wt", p))
+    else:
+        cutoff = watch.agg(F.percentile_approx("wt", p, accuracy)).scalar()
     return (watch.filter(F.col("wt") >= cutoff)
             .orderBy(F.col("wt").desc(), F.col("user_id").asc_nulls_first()))
 

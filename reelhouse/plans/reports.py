@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions import as_date
-from reelhouse.operators import analyses, dashboards, related, views
+from reelhouse.operators import analyses, dashboards, related, search_titles, views
 from reelhouse.plans.layers import Layers
 
 
@@ -58,9 +58,9 @@ def returning_user_trend(spark: SparkSession, root: str | Layers, as_of="2025-11
 
 
 def power_users(spark: SparkSession, root: str | Layers, as_of="2025-11-30", days: int = 30,
-                p: float = 0.99) -> DataFrame:
-    """Users whose watch time reaches the approximate ``p`` percentile."""
-    return analyses.power_users(Layers.open(spark, root).fact_sessions, as_of, days, p)
+                p: float = 0.99, exact: bool = False) -> DataFrame:
+    """Users whose watch time reaches the ``p`` percentile, approximate unless ``exact``."""
+    return analyses.power_users(Layers.open(spark, root).fact_sessions, as_of, days, p, exact=exact)
 
 
 def search_funnel(spark: SparkSession, root: str | Layers, as_of="2025-11-30", days: int = 7) -> DataFrame:
@@ -81,6 +81,12 @@ def related_titles(spark: SparkSession, root: str | Layers, k: int = 10) -> Data
     return related.related_titles(layers.fact_playback, layers.dim_content, k)
 
 
+def search_title_matches(spark: SparkSession, root: str | Layers, max_edits: int = 1) -> DataFrame:
+    """What viewers type, matched to catalog titles up to ``max_edits`` typing errors."""
+    layers = Layers.open(spark, root)
+    return search_titles.search_title_matches(layers.fact_search, layers.dim_content, max_edits)
+
+
 def executive_cards(spark: SparkSession, root: str | Layers, as_of="2025-11-30") -> DataFrame:
     """One-row executive overview."""
     layers = Layers.open(spark, root, as_of=as_date(as_of))

@@ -208,6 +208,18 @@ def test_power_users_keep_ties(spark):
     df = spark.createDataFrame([(f"u{i}", day, 100) for i in range(50)],
                                "user_id string, session_date date, total_watch_time_sec bigint")
     assert analyses.power_users(df, day).count() == 50
+    assert analyses.power_users(df, day, exact=True).count() == 50
+    assert analyses.power_users(df.filter("false"), day, exact=True).isEmpty()
+
+
+@pytest.mark.parametrize("values", [[7], [0, 1], [-2 ** 63, 2 ** 63 - 1, 5], [3] * 9 + [4],
+                                    [n * n % 9973 for n in range(3000)]])
+def test_exact_percentile_equals_a_sort(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v bigint")
+    for p in (0, 0.29, 0.99):
+        reached = [v for v in sorted(values) if sum(w <= v for w in values) >= p * len(values) - 1e-9]
+        assert analyses.exact_percentile(df, "v", p) == reached[0], p
+    assert analyses.exact_percentile(df.filter("v is null"), "v", 0.5) is None
 
 
 def test_search_funnel_days(spark):
