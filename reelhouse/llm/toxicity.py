@@ -12,7 +12,7 @@ text gathers and its density by length give the score.
 Labels and texts only: ids, languages and sources play no part in a score.  Null and
 empty texts score like texts without a hit.  Without labels of both kinds the lexicon
 is empty and every score is the mean of the labels, or 0 if there are none.  Repeated
-rows are scored alike; extra columns are ignored.
+rows are learned from once and scored alike; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -77,20 +77,23 @@ def signals(automaton, text: str) -> tuple[float, float]:
 def _rates(texts: DataFrame, terms: Column, least: int) -> DataFrame:
     """``term``, its uses in ``toxic`` and ``clean`` texts and how many toxic ``texts`` use it.
 
-    Texts are counted up to 63, as bits of a number, so that tasks can add up terms
-    before they exchange them.
+    Each text lists its terms once more without repeats; so one sum by term, begun before
+    rows are exchanged, counts both.
     """
-    bit = F.when(F.col("label") == 1, F.expr("shiftleft(1L, cast(pmod(text_id, 63) as int))")).otherwise(F.lit(0))
-    return (texts.select("label", bit.alias("bit"), F.explode(terms).alias("term")).groupBy("term")
-            .agg(F.bit_count(F.bit_or("bit")).alias("texts"),
-                 F.sum(F.col("label").cast("long")).alias("toxic"),
-                 F.sum(1 - F.col("label").cast("long")).alias("clean"))
+    def listed(each: Column, use: int) -> Column:
+        return F.transform(each, lambda t: F.struct(t.alias("term"), F.lit(use).alias("use")))
+
+    label = F.col("label").cast("long")
+    return (texts.select(label.alias("label"), F.inline(F.concat(listed(terms, 1), listed(F.array_distinct(terms), 0))))
+            .groupBy("term")
+            .agg(F.sum(label * (1 - F.col("use"))).alias("texts"), F.sum(label * F.col("use")).alias("toxic"),
+                 F.sum((1 - label) * F.col("use")).alias("clean"))
             .filter((F.col("texts") >= least) | (F.col("clean") >= least)))
 
 
 def learn(texts: DataFrame) -> Lexicon:
     """A lexicon from ``texts``: folded ``text`` and ``label``, 0 or 1; a bounded number of rows."""
-    texts = stage(texts.withColumn("text_id", F.xxhash64("text")), "toxicity-training")
+    texts = stage(texts.select("text", "label").distinct(), "toxicity-training")
     words = F.filter(F.split("text", " "), lambda w: F.length(w) >= SHORTEST)
     sums = dict((int(r[0]), (r[1], r[2])) for r in texts.groupBy("label").agg(
         F.count("*"), F.sum(F.size(words))).collect())

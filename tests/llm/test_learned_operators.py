@@ -62,6 +62,22 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert toxicity.score_toxicity(odd_documents(spark), lexicon).count() == 14
 
 
+def test_toxicity_of_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scored = toxicity.toxicity_of_documents(spark, folder).filter("held_out")
+    rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("score", "toxic").collect()
+    toxic, clean = ([r.score for r in rows if r.toxic == label] for label in (1, 0))
+    ahead = sum((t > c) + (t == c) / 2 for t in toxic for c in clean)
+    assert len(toxic) > 10 and ahead / (len(toxic) * len(clean)) >= 0.9
+
+
+def test_toxic_texts_are_counted_once_each(spark):
+    texts = spark.createDataFrame([("aa aa aa", 1.0)] + [(f"aa b{n}", 1.0) for n in range(99)] + [("aa aa", 0.0)],
+                                  "text string, label double")
+    found = {r.term: tuple(r)[1:] for r in toxicity._rates(texts, F.split("text", " "), 2).collect()}
+    assert found == {"aa": (100, 102, 2)}
+
+
 def test_toxicity_without_labels(spark):
     lexicon = toxicity.learn(spark.createDataFrame([], "text string, label double"))
     scores = [r.score for r in toxicity.score_toxicity(odd_documents(spark), lexicon).collect()]
