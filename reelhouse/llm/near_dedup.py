@@ -1,13 +1,12 @@
 """Group documents that share most of their five-word shingles.
 
 Two documents are linked if their sets of shingles have a similarity of ``SIMILARITY``
-or more.  Candidates come from a multi-index join of MinHash signatures: the values
-at which the signatures of linked documents differ number ``ERRORS`` at most, but for
-one pair in thirty thousand just at the limit.  A signature is split into chunks of two values,
-each chunk may hold one error, and each place for it leaves one value as a key.  By the
-pigeonhole principle documents within ``ERRORS`` errors agree in so many keys that they
-meet even if each is listed only under its rarest ones; a passage that many documents
-share is then no key of documents that are mostly their own.
+or more.  Candidates come from MinHash signatures: the values at which the signatures of
+linked documents differ number ``ERRORS`` at most, but for one pair in thirty thousand
+just at the limit.  So they agree in all others, and by the pigeonhole principle they meet
+even if each is listed only under its rarest values, all but ``VALUES - ERRORS - 1`` of those
+it shares with anyone.  A passage that many documents share is then no key of documents
+that are mostly their own.
 
 Documents that meet are joined into candidate groups, and within a group links are
 confirmed on the full sets of shingles.  A search from document to document compares

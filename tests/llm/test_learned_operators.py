@@ -63,12 +63,12 @@ def test_toxic_words_are_found_in_disguise(spark):
 
 
 def test_toxicity_of_held_out_documents(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity.toxicity_of_documents(spark, folder).filter("held_out")
     rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("score", "toxic").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == label] for label in (1, 0))
     ahead = sum((t > c) + (t == c) / 2 for t in toxic for c in clean)
-    assert len(toxic) > 10 and ahead / (len(toxic) * len(clean)) >= 0.9
+    assert len(toxic) > 50 and ahead / (len(toxic) * len(clean)) >= 0.95
 
 
 def test_toxic_texts_are_counted_once_each(spark):
