@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +123,12 @@ def check_freshness(tables: Mapping[str, DataFrame], as_of="2025-11-30", max_lag
     return union_all([one(n, df) for n, df in tables.items()])
 
 
+def lag_seconds() -> Column:
+    """Whole seconds between an event and its arrival."""
+    return F.floor((F.unix_micros("ingestion_timestamp") - F.unix_micros("event_ts"))
+                   / F.lit(1_000_000)).cast("bigint")
+
+
 def stream_lag(user_events_raw: DataFrame, late_after_sec: int = 3 * 86400,
                accuracy: int = 10000) -> DataFrame:
     """How late client events land, per UTC arrival date.
@@ -130,10 +136,8 @@ def stream_lag(user_events_raw: DataFrame, late_after_sec: int = 3 * 86400,
     Maximum and late counts are exact; the median and 95th percentile come
     from a mergeable quantile sketch with rank error about ``1 / accuracy``.
     """
-    lag = F.floor((F.unix_micros("ingestion_timestamp") - F.unix_micros("event_ts"))
-                  / F.lit(1_000_000)).cast("bigint")
     rows = user_events_raw.select(utc_date("ingestion_timestamp").alias("ingest_date"),
-                                  lag.alias("lag_sec"))
+                                  lag_seconds().alias("lag_sec"))
     return (rows.groupBy("ingest_date")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.max("lag_sec").alias("max_lag_sec"),
@@ -142,6 +146,32 @@ def stream_lag(user_events_raw: DataFrame, late_after_sec: int = 3 * 86400,
                  F.percentile_approx("lag_sec", 0.95, accuracy).alias("p95_lag_sec")))
 
 
+def daily_lag_sketches(user_events_raw: DataFrame, late_after_sec: int = 3 * 86400, k: int = 2000) -> DataFrame:
+    """Per UTC arrival date what :func:`lag_over_periods` needs, a few kilobytes a day.
+
+    ``k`` sets the size of the quantile sketch; its rank error is about ``2 / k``.
+    """
+    return (user_events_raw.select(utc_date("ingestion_timestamp").alias("ingest_date"), lag_seconds().alias("lag_sec"))
+            .groupBy("ingest_date")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.max("lag_sec").alias("max_lag_sec"),
+                 F.count_if(F.col("lag_sec") > late_after_sec).alias("late_rows"),
+                 F.kll_sketch_agg_bigint("lag_sec", k).alias("lag_sketch")))
+
+
+def lag_over_periods(daily: DataFrame, period: str = "month") -> DataFrame:
+    """How late events landed in each week, month, quarter or year, from stored daily sketches.
+
+    The sketches of a period are merged, so no event is read again.  Percentiles are NULL
+    where no event has a time.
+    """
+    merged = (daily.groupBy(F.date_trunc(period, "ingest_date").cast("date").alias("period_start"))
+              .agg(F.sum("row_count").alias("row_count"), F.max("max_lag_sec").alias("max_lag_sec"),
+                   F.sum("late_rows").alias("late_rows"), F.kll_merge_agg_bigint("lag_sketch").alias("sketch")))
+    quantile = lambda p: F.when(F.col("max_lag_sec").isNotNull(), F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)))
+    return merged.select("period_start", "row_count", "max_lag_sec", "late_rows",
+                         quantile(0.5).alias("p50_lag_sec"), quantile(0.95).alias("p95_lag_sec"))
+
+
 def quarantine_rate(table_name: str, raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows failing at least one rule per UTC arrival date."""
     any_failed = reduce(lambda a, b: a | b, [r.failed for r in rules])

@@ -67,6 +67,12 @@ def stream_lag(spark: SparkSession, root: str) -> DataFrame:
     return checks.stream_lag(read_feed(spark, root, "user_events_raw"))
 
 
+def monthly_stream_lag(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Store each day's lag sketch and return how late client events landed per month."""
+    daily = checks.daily_lag_sketches(read_feed(spark, root, "user_events_raw"))
+    return checks.lag_over_periods(publish(spark, daily, "stream_lag_daily", "quality", lake=lake))
+
+
 def quarantine_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows rejected per feed and arrival date."""
     return (checks.quarantine_rate("user_events_raw", read_feed(spark, root, "user_events_raw"),

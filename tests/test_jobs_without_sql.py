@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from reelhouse.operators import checks
 from reelhouse.operators.dimensions import dim_date
 from reelhouse.operators.quality import JSON_OPTIONS
 from reelhouse.plans import jobs, quality, tables
@@ -80,3 +81,22 @@ def test_calendar_against_python(spark):
         assert r.is_weekend == (iso[2] >= 6)
         day += dt.timedelta(days=1)
     assert not got
+
+
+def test_monthly_lag_from_daily_sketches(spark):
+    start = dt.datetime(2025, 10, 20, tzinfo=dt.timezone.utc)
+    lags = [(n * n) % 5003 for n in range(3000)]
+    rows = [(start + dt.timedelta(minutes=10 * n), start + dt.timedelta(minutes=10 * n, seconds=-lag))
+            for n, lag in enumerate(lags)]
+    rows += [(dt.datetime(2025, 12, 3, tzinfo=dt.timezone.utc), None)]  # an event without a time
+    events = spark.createDataFrame(rows, "ingestion_timestamp timestamp, event_ts timestamp")
+    found = checks.lag_over_periods(checks.daily_lag_sketches(events, late_after_sec=4000)).collect()
+    got = {r.period_start.month: r for r in found}
+    assert tuple(got[12])[1:] == (1, None, 0, None, None)
+    for month in (10, 11):
+        own = sorted(lag for (arrived, _), lag in zip(rows, lags) if arrived.month == month)
+        row = got[month]
+        assert (row.row_count, row.max_lag_sec, row.late_rows) == (len(own), own[-1], sum(x > 4000 for x in own))
+        for p, value in ((0.5, row.p50_lag_sec), (0.95, row.p95_lag_sec)):
+            below, upto = sum(x < value for x in own), sum(x <= value for x in own)
+            assert below - 0.005 * len(own) <= p * len(own) <= upto + 0.005 * len(own)
