@@ -12,7 +12,9 @@ The vectors of a block are sorted by this bound once for each cluster.  Every an
 walks down the list until the bound falls below the worst score it still has a use for.
 
 Blocks of vectors meet batches of anchors one pair at a time, and each pair keeps only
-what can still be among the best, so no task holds more than a block and a batch.
+what can still be among the best, so no task holds more than a block and a batch.  There
+are many more pairs than their stored batches suggest, so these joins ask for a shuffle;
+Spark would otherwise gather one side on the driver.
 
 Rows without id or label and vectors that are null, empty or hold null or non-finite
 components take no part.  Vectors are compared with those of their own length only, and
@@ -170,7 +172,7 @@ def _seek(anchors: DataFrame, blocks: DataFrame, n_blocks: int, top: int, same_l
         "sought": "sought"})
     visits = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     order = Window.partitionBy("anchor_id", "positive").orderBy(F.desc("score"), "vec_id")
-    return (visits.join(blocks, ["dims", "block"]).mapInPandas(walk_pairs, FOUND)
+    return (visits.hint("merge").join(blocks, ["dims", "block"]).mapInPandas(walk_pairs, FOUND)
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top))
 
 
@@ -199,7 +201,7 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
                       F.expr(f"{shares[1]} * positive_score div 100").alias("high"))
     sought = (nearest.filter("positive_score >= 0").groupBy(F.col("anchor_id").alias("id"))
               .agg(F.collect_list(limits).cast(SOUGHT).alias("sought")))
-    return (_seek(anchors.join(sought, "id"), blocks, n_blocks, negatives, False)
-            .join(nearest, ["anchor_id", "positive"])
+    return (_seek(anchors.hint("merge").join(sought, "id"), blocks, n_blocks, negatives, False)
+            .join(nearest.hint("merge"), ["anchor_id", "positive"])
             .select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
                     F.col("score").alias("negative_score")))

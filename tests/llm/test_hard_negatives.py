@@ -48,6 +48,13 @@ def test_rows_that_repeat_and_empty_tables(spark):
     assert hard_negatives.mine_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_join_gathers_vectors_on_the_driver(spark, capsys):
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0], i % 2, "x", 1) for i in range(50)], SCHEMA)
+    hard_negatives.mine_negatives(table, F.col("id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_lists_stop_early_for_tight_clusters():
     random = np.random.default_rng(5)
     middle = np.eye(16)[0] * 1000
