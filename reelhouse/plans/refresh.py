@@ -247,37 +247,56 @@ EVENT_IDS = {"ad_events_raw": "ad_event_id", "social_signals_raw": "signal_id",
              "payment_raw": "payment_id"}
 
 
-def events_for_dates(layers: Layers, start, end) -> Layers:
-    """Layers whose raw event feeds hold every row that the facts of ``[start, end]`` need.
+def _number(key: Column) -> Column:
+    return F.when(key.isNotNull(), F.xxhash64(key))
+
+
+def _divided_ids(taken: DataFrame, others: DataFrame, key: Column, name: str) -> DataFrame:
+    """Numbers, in column ``name``, of the ids that have rows among both ``taken`` and ``others``."""
+    numbers = lambda rows: rows.select(_number(key).alias(name)).dropna().distinct()
+    return numbers(others).join(numbers(taken), name, "left_semi")
+
+
+def events_for_dates(layers: Layers, start, end, feeds=("user_events_raw", *EVENT_IDS)) -> Layers:
+    """Layers whose raw event ``feeds`` hold every row that the facts of ``[start, end]`` need.
 
     The latest copy of an event decides its date, and copies may lie on any dates.
     So an event is taken with all its copies as soon as one of them lies in the
     window.  A session is rebuilt whole, however long it lasts: if one of its events
     lies in the window, all its events are taken, again with all their copies.
 
-    Only ids are exchanged to find them; the scan for the window's rows has its
-    bounds on ``event_ts`` pushed down.
+    Rows in the window are taken as they are.  Only events and sessions that also have
+    rows elsewhere are looked up; they are few, and found from their numbers alone, so
+    whole raw rows aren't exchanged.
     """
+    spark = layers.spark
     lo = ts_lit(_midnight(as_date(start)))
     hi = ts_lit(_midnight(as_date(end) + dt.timedelta(days=1)))
-    inside = (F.col("event_ts") >= lo) & (F.col("event_ts") < hi)
-
-    def of_ids(rows: DataFrame, key, ids: DataFrame) -> DataFrame:
-        """The rows whose ``key`` is among those of ``ids``."""
-        wanted = ids.select(key.alias("__id")).dropna().distinct()
-        return (rows.withColumn("__key", key).join(wanted, F.col("__key") == F.col("__id"), "left_semi")
-                .drop("__key"))
-
-    cut = {}
-    for feed, id_col in EVENT_IDS.items():
-        rows, key = layers.raw[feed], F.trim(F.col(id_col).cast("string"))
-        cut[feed] = of_ids(rows, key, rows.filter(inside)).unionByName(rows.filter(key.isNull()))
-    rows, event, session = layers.raw["user_events_raw"], clean_id("event_id"), clean_id("session_id")
-    touched = of_ids(rows, session, rows.filter(inside)).unionByName(
-        rows.filter(inside & session.isNull()))
-    # Copies of an event without an id agree in session and time, so all are in ``touched``.
-    cut["user_events_raw"] = of_ids(rows, event, touched).unionByName(touched.filter(event.isNull()))
-    return layers.with_raw(**cut)
+    bounds = (F.col("event_ts") >= lo) & (F.col("event_ts") < hi)
+    inside = F.coalesce(bounds, F.lit(False))
+
+    def marked(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+        """``rows`` with a column of ``ids`` that is NULL where their ``key`` isn't among them."""
+        name = ids.columns[0]
+        return rows.withColumn("__key", _number(key)).join(ids, F.col("__key") == F.col(name), "left").drop("__key")
+
+    def cut(feed: str) -> DataFrame:
+        rows = layers.raw[feed]
+        if feed in EVENT_IDS:
+            key = F.trim(F.col(EVENT_IDS[feed]).cast("string"))
+            ids = stage_columns(spark, _divided_ids(rows.filter(bounds), rows.filter(~inside), key, "__event"), "divided-ids")
+            return marked(rows, key, ids).filter(inside | F.col("__event").isNotNull() | key.isNull()).select(*rows.columns)
+        event, session = clean_id("event_id"), clean_id("session_id")
+        # Only sessions that cross the window's first or last midnight: few enough to broadcast.
+        sessions = _divided_ids(rows.filter(bounds), rows.filter(~inside), session, "__session")
+        in_sessions = marked(rows, session, F.broadcast(sessions))
+        # Copies of an event without an id agree in session and time, so all are taken already.
+        taken = inside | F.col("__session").isNotNull()
+        ids = stage_columns(spark, _divided_ids(in_sessions.filter(taken), in_sessions.filter(~taken), event, "__event"),
+                            "divided-ids")
+        return marked(in_sessions, event, ids).filter(taken | F.col("__event").isNotNull()).select(*rows.columns)
+
+    return layers.with_raw(**dict(zip(feeds, run_concurrently([partial(cut, feed) for feed in feeds]))))
 
 
 def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
@@ -307,7 +326,7 @@ def refresh_facts(spark: SparkSession, layers: Layers, lake: str, start, end,
 
 def refresh_batch_facts(spark: SparkSession, layers: Layers, lake: str, start, end) -> None:
     """Rebuild the ``[start, end]`` partitions of the facts that come from daily exports."""
-    window = events_for_dates(layers, start, end)
+    window = events_for_dates(layers, start, end, tuple(EVENT_IDS))
     run_concurrently([partial(replace_partitions, spark, getattr(window, name), table_path(lake, "silver", name),
                               date_col, start, end)
                       for name, date_col in FACTS.items() if name not in EVENT_FACTS])
@@ -331,10 +350,11 @@ def refresh_dimensions(spark: SparkSession, layers: Layers, lake: str) -> None:
 
 
 def merge_attribute_dims(spark: SparkSession, window: Layers, lake: str) -> None:
+    seen = stage_columns(spark, window.valid_events.select(*ATTRIBUTES).distinct(), "attributes")
     for name, key in (("dim_geo", "geo_key"), ("dim_device", "device_key"),
                       ("dim_platform", "platform_key")):
         path = table_path(lake, "silver", name)
-        merged = getattr(window, name)
+        merged = ATTRIBUTE_DIMENSIONS[name](seen)
         if path_exists(spark, path):
             current = read_table(spark, path, merged.columns)
             merged = current.unionByName(merged).dropDuplicates([key])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans import quality, refresh, reports, tables
 from reelhouse.plans.layers import Layers
@@ -45,6 +46,21 @@ def test_refresh_finds_the_ids_of_its_window_in_a_narrow_bounded_scan(spark, sma
                and "ReadSchema: struct<session_id:string,event_ts:timestamp>" in scan for scan in scans)
 
 
+def test_refresh_exchanges_ids_but_not_whole_raw_rows(spark, smallest, monkeypatch):
+    monkeypatch.setattr(refresh, "stage_columns", lambda spark, df, purpose: F.broadcast(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # as if the tables were large
+    try:
+        window = refresh.events_for_dates(Layers.open(spark, smallest), dt.date(2025, 11, 27), dt.date(2025, 11, 30))
+        text = plan_text(window.raw["user_events_raw"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    first = next(line for line in text.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in first
+    for i, line in enumerate(lines := text.splitlines()):
+        if "Exchange hashpartitioning" in line:
+            assert "props#" not in lines[i + 1]
+
+
 def test_stored_mart_reads_prune_partitions_and_columns(spark, smallest):
     lake = new_lake(spark, "test-plan")
     tables.ad_daily_yield(spark, smallest, lake=lake)
