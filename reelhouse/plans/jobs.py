@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import as_date, date_lit
 from reelhouse.operators import views
+from reelhouse.operators.facts import EVENT_COLUMNS
 from reelhouse.plans import arrivals, refresh
 from reelhouse.plans.layers import RUN_TS, Layers
 from reelhouse.sources.ingest import land_batch_feeds as land_exports
-from reelhouse.sources.lake import new_lake, table_path
+from reelhouse.sources.lake import new_lake, read_table, table_path
 from reelhouse.streaming.events import land_available_events
 
 
@@ -79,7 +80,9 @@ def replay_schema_drift(spark: SparkSession, root: str, lake: str | None = None)
         lake = new_lake(spark, "replay")
         refresh.build_lake(spark, layers, lake)
     refresh.replay_drift(spark, layers, lake)
-    return refresh.replay_props(layers)
+    # The affected dates have just been stored anew, payloads included.
+    events = read_table(spark, table_path(lake, "silver", "events"), EVENT_COLUMNS)
+    return refresh.replay_props(layers.with_events(events))
 
 
 def land_batch_feeds(spark: SparkSession, root: str, bronze: str | None = None,

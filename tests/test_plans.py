@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import quality, refresh, reports, tables
+from reelhouse.plans import jobs, quality, refresh, reports, tables
 from reelhouse.plans.layers import Layers
 from reelhouse.sources.lake import new_lake, table_path
 
@@ -87,3 +87,8 @@ def test_repeated_deliveries_are_cut_before_the_shuffle(spark, smallest):
 def test_sessions_aggregate_partially_before_the_shuffle(spark, smallest):
     text = plan_text(Layers.open(spark, smallest).fact_sessions)
     assert text.count("Aggregate") >= 2
+
+
+def test_replayed_payloads_come_from_the_stored_events(spark, smallest):
+    text = plan_text(jobs.replay_schema_drift(spark, smallest))
+    assert "silver/events" in text and "Window" not in text
