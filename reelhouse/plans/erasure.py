@@ -1,7 +1,7 @@
 """Remove viewers from every stored layer of a lake.
 
-The raw tables are stored by arrival date.  Only the dates on which a row of an erased
-viewer arrived are rewritten, and only the event dates that such a row can have had an
+The raw tables are stored by arrival date, snapshots by month.  Only the partitions in which
+a row of an erased viewer arrived are rewritten, and only the event dates that such a row can have had an
 effect on are built anew from the rows left.  An erased row may have been the latest
 copy of an event or the first event of a session; so all dates of these events and
 sessions count, also where another viewer's row takes the place.
@@ -32,13 +32,24 @@ USER_FEEDS = {"user_events_raw": "event_id", "ad_events_raw": "ad_event_id", "pa
 USER_TABLES = ("dim_user", "dim_subscription", "fact_playback", "fact_sessions", "fact_search", "fact_qoe",
                "fact_ad_events", "fact_payments")
 ARRIVED = "ingest_date"
+#: Small exports whose rows arrived over years; a folder for each date would hold next to nothing.
+SNAPSHOT_FEEDS = ("content_raw", "user_profile_raw", "subscription_raw", "campaign_raw")
 
 
 def store_raw(spark: SparkSession, layers: Layers, lake: str) -> Layers:
-    """Store the raw feeds of ``layers`` by arrival date and return layers over the stored ones."""
+    """Store the raw feeds of ``layers`` by arrival date and return layers over the stored ones.
+
+    Snapshot feeds are stored by the first day of their arrival month, few files for each.
+    """
+    def by_arrival(feed: str, rows: DataFrame) -> DataFrame:
+        date = utc_date("ingestion_timestamp")
+        if feed not in SNAPSHOT_FEEDS:
+            return rows.withColumn(ARRIVED, date)
+        return rows.withColumn(ARRIVED, F.trunc(date, "month")).hint("rebalance", ARRIVED)
+
     refresh.run_concurrently([
-        partial(overwrite_table, rows.withColumn(ARRIVED, utc_date("ingestion_timestamp")),
-                table_path(lake, "bronze", feed), [ARRIVED]) for feed, rows in layers.raw.items()])
+        partial(overwrite_table, by_arrival(feed, rows), table_path(lake, "bronze", feed), [ARRIVED])
+        for feed, rows in layers.raw.items()])
     return stored_raw(spark, layers, lake)
 
 

@@ -36,3 +36,14 @@ def test_erased_viewers_leave_no_trace(spark, odd):
 
     again = erasure.erase(spark, layers, lake, [*ids, "nobody"]).collect()
     assert all(r.rows_before == r.rows_after == counts[r.table_name][1] for r in again)
+
+
+def test_snapshots_are_stored_in_few_files(spark, smallest):
+    lake = new_lake(spark, "test-snapshots")
+    given = Layers.open(spark, smallest)
+    profiles = spark.range(4000).selectExpr("concat('u', id) as user_id",
+                                            "timestamp_seconds(1700000000 + id * 7919 % 4000 * 8640) as ingestion_timestamp")
+    profiles = given.raw["user_profile_raw"].limit(0).unionByName(profiles, allowMissingColumns=True)
+    stored = erasure.store_raw(spark, given.with_raw(user_profile_raw=profiles.repartition(4)), lake).raw["user_profile_raw"]
+    assert rows_of(stored) == rows_of(profiles)
+    assert len(stored.inputFiles()) <= 15  # 400 days in 14 months, and the empty partition
