@@ -6,9 +6,11 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from reelhouse.operators.facts import dedup_events, standardize_events
+from reelhouse.operators.facts import dedup_events, dedup_whole_events, standardize_events
 from reelhouse.sources.feeds import USER_EVENTS_RAW
+from reelhouse.sources.lake import new_lake
 
 BASE = dt.datetime(2025, 11, 10, tzinfo=dt.timezone.utc)
 
@@ -58,3 +60,22 @@ def test_one_survivor_per_event_with_the_latest_delivery(spark, rows):
         ing = r.ingestion_timestamp
         ing = ing.replace(tzinfo=dt.timezone.utc) if ing.tzinfo is None else ing
         assert (ing, r.source_file) == want[k]
+
+
+def test_events_without_copies_stay_in_their_task(spark):
+    """Four files of one day each, with a few copies on the last day, give hardly more files than days."""
+    days = spark.range(0, 4000, 1, 4).selectExpr(
+        "if(id % 50 = 7, null, concat('e', id)) as event_id", "concat('u', id) as user_id", "'play' as event_type",
+        "timestamp_seconds(1762000000 + id div 1000 * 86400) as event_ts",
+        "timestamp_seconds(1762000100 + id div 1000 * 86400) as ingestion_timestamp", "'a' as source_file")
+    resent = days.filter("user_id like '%99'").withColumn("source_file", F.lit("b"))
+    rows = spark.createDataFrame([], USER_EVENTS_RAW).unionByName(days.unionByName(resent), allowMissingColumns=True)
+    events = standardize_events(rows)
+    path = new_lake(spark, "test-whole-events")
+    dedup_whole_events(events).write.partitionBy("event_date").parquet(path)
+    stored = spark.read.parquet(path)
+    want = dedup_events(events).select(*stored.columns)
+    assert stored.count() == 4000
+    assert stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()
+    in_place = stored.filter("user_id not like '%99'").select("event_date", F.input_file_name()).distinct()
+    assert in_place.count() == 4
