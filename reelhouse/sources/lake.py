@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,15 +70,35 @@ def table_path(lake: str, layer: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{layer}/{name}"
 
 
+#: Partitions that a task fills side by side; only from there on are rows sorted by partition.
+OPEN_PARTITIONS = 64
+#: Columns in which hardly any value repeats: a dictionary would take memory for each open file and save nothing.
+UNIQUE_COLUMNS = ("event_id", "event_ts", "ingestion_timestamp")
+
+
+def partition_writer(df: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
+    """A writer that replaces partitions: all of a table (``static``) or those with new rows (``dynamic``).
+
+    By default Spark sorts whole rows by partition before it writes them, and large tasks spill them to
+    disk for that.  Tables have few dates, so a task keeps a file open for each instead.  That is a setting
+    of the session; it stays, and one that the session has already is kept.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    conf = df.sparkSession.conf
+    if conf.get(setting, "0") == "0":
+        conf.set(setting, str(OPEN_PARTITIONS))
+    return (df.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*partition_by)
+            .options(**{f"parquet.enable.dictionary#{c}": "false" for c in UNIQUE_COLUMNS}))
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace a whole table; returns the number of its rows, counted as they are written."""
     written = Observation()
-    writer = (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-              .option("partitionOverwriteMode", "static"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if partition_by:
+    rows = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    if not partition_by:
+        rows.write.mode("overwrite").parquet(path)
+    else:
+        partition_writer(rows, partition_by, "static").parquet(path)
         keep_schema(df, path, partition_by)
     return written.get["rows"]
 
@@ -95,8 +115,7 @@ def keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
 
 def replace_written_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``df`` has rows for and leave the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    partition_writer(df, partition_by, "dynamic").parquet(path)
     keep_schema(df, path, partition_by)
 
 
@@ -174,9 +193,7 @@ def replace_dates(spark: SparkSession, df: DataFrame, path: str, date_col: str,
     # The dates written are observed during the write itself (at most one
     # value per date), so the data is computed only once.
     written = Observation()
-    (df.observe(written, F.collect_set(date_col).alias("dates"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    partition_writer(df.observe(written, F.collect_set(date_col).alias("dates")), [date_col], "dynamic").parquet(path)
     present = set(written.get["dates"])
     emptied = [d for d in dates if d not in present]
     if emptied:

@@ -1,0 +1,18 @@
+"""Tables stored by date are written without sorting their rows by date first."""
+
+from reelhouse.sources.lake import overwrite_table, read_table
+
+
+def test_rows_are_not_sorted_by_partition(spark, tmp_path):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "date_add(date'2025-11-01', cast(id % 90 as int)) as day")
+    path = f"{tmp_path}/days"
+    assert overwrite_table(rows, path, ["day"]) == 200
+    # More dates than a task keeps open are stored whole, too.
+    assert sorted(read_table(spark, path, ["id", "day"]).collect()) == sorted(rows.collect())
+
+    spark.sql(f"create table stored_days (id bigint, day date) using parquet partitioned by (day) location '{path}'")
+    try:
+        plan = spark.sql("explain insert into stored_days select id, date_from_unix_date(cast(id as int)) from range(9)")
+        assert "Sort" not in plan.first()[0]
+    finally:
+        spark.sql("drop table stored_days")
